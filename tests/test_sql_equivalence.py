@@ -3,7 +3,8 @@
 import pytest
 
 from transitlens.compare import diff_rows, duckdb_rows, spark_rows
-from transitlens.plans import service, service_sql, stops, stops_sql
+from transitlens.plans import (quality, quality_sql, segments, segments_sql, service, service_sql,
+                               stops, stops_sql)
 
 CASES = {
     "active_services": (service.active_services, service_sql.ACTIVE_SERVICES_SQL),
@@ -29,6 +30,23 @@ CASES = {
     "route_frequency": (stops.route_frequency, stops_sql.ROUTE_FREQUENCY_SQL),
     "route_service_span": (stops.route_service_span, stops_sql.ROUTE_SERVICE_SPAN_SQL),
     "stop_mode_mix": (stops.stop_mode_mix, stops_sql.STOP_MODE_MIX_SQL),
+    "shape_edges": (segments.shape_edges, segments_sql.SHAPE_EDGES_SQL),
+    "shape_lines": (segments.shape_lines, segments_sql.SHAPE_LINES_SQL),
+    "vertex_measures": (segments.vertex_measures, segments_sql.VERTEX_MEASURES_SQL),
+    "stop_patterns": (segments.stop_patterns, segments_sql.STOP_PATTERNS_SQL),
+    "snapped_stops": (segments.snapped_stops, segments_sql.SNAPPED_STOPS_SQL),
+    "route_segments": (segments.route_segments, segments_sql.ROUTE_SEGMENTS_SQL),
+    "segment_frequency": (segments.segment_frequency, segments_sql.SEGMENT_FREQUENCY_SQL),
+    "all_lines_segment_frequency": (segments.all_lines_segment_frequency,
+                                    segments_sql.ALL_LINES_SEGMENT_FREQUENCY_SQL),
+    "segment_lines": (segments.segment_lines, segments_sql.SEGMENT_LINES_SQL),
+    "segment_frequency_by_trip": (segments.segment_frequency_by_trip,
+                                  segments_sql.SEGMENT_FREQUENCY_BY_TRIP_SQL),
+    "feed_summary": (quality.feed_summary, quality_sql.FEED_SUMMARY_SQL),
+    "feed_validation": (quality.feed_validation, quality_sql.FEED_VALIDATION_SQL),
+    "unserved_stops": (quality.unserved_stops, quality_sql.UNSERVED_STOPS_SQL),
+    "feed_daily_trips": (quality.feed_daily_trips, quality_sql.FEED_DAILY_TRIPS_SQL),
+    "route_patterns": (quality.route_patterns, quality_sql.ROUTE_PATTERNS_SQL),
 }
 
 

@@ -81,7 +81,12 @@ class DateRange:
 
 
 def regular_services(calendar: DataFrame, days: DateRange) -> DataFrame:
-    """Services running on each date by their weekly pattern alone.
+    """Services running on each date by their weekly pattern alone."""
+    return _regular_rows(calendar, days).distinct()
+
+
+def _regular_rows(calendar: DataFrame, days: DateRange) -> DataFrame:
+    """Calendar rows expanded to the dates they run on; repeats are not removed.
 
     Each calendar row is expanded only over the dates where its own range and
     the requested range overlap, so no join against a date table is needed.
@@ -102,29 +107,41 @@ def regular_services(calendar: DataFrame, days: DateRange) -> DataFrame:
     return (days.keep(expanded)
             .filter(F.get(F.col("flags"), F.weekday("service_date")))
             .filter((date_key >= F.col("start_date")) & (date_key <= F.col("end_date")))
-            .select(*SERVICE_KEYS)
-            .distinct())
+            .select(*SERVICE_KEYS))
 
 
-def service_exceptions(calendar_dates: DataFrame, days: DateRange) -> DataFrame:
-    """Services added (type 1) or removed (type 2) on each date, as ``kind`` 'added' / 'removed'."""
+def _exception_rows(calendar_dates: DataFrame, days: DateRange) -> DataFrame:
     spark = calendar_dates.sparkSession
     wanted = F.broadcast(days.frame(spark).select("service_date", F.col("date_key").alias("date")))
     return (calendar_dates.filter(F.col("exception_type").isin(1, 2))
             .join(wanted, "date")
+            .select(*SERVICE_KEYS, "exception_type"))
+
+
+def service_exceptions(calendar_dates: DataFrame, days: DateRange) -> DataFrame:
+    """Services added (type 1) or removed (type 2) on each date, as ``kind`` 'added' / 'removed'."""
+    return (_exception_rows(calendar_dates, days)
             .select(*SERVICE_KEYS,
                     F.when(F.col("exception_type") == 1, F.lit("added"))
                     .otherwise(F.lit("removed")).alias("kind"))
             .distinct())
 
 
+def _resolve(regular: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """(regular or added) and not removed, in a single aggregation per service and date."""
+    flags = (regular.select(*SERVICE_KEYS, F.lit(1).alias("kind"))
+             .unionByName(exceptions.select(*SERVICE_KEYS,
+                                            (F.col("exception_type").cast("int") + 1).alias("kind"))))
+    return (flags.groupBy(*SERVICE_KEYS)
+            .agg(F.max(F.when(F.col("kind") <= 2, 1).otherwise(0)).alias("runs"),
+                 F.max(F.when(F.col("kind") == 3, 1).otherwise(0)).alias("removed"))
+            .filter((F.col("runs") == 1) & (F.col("removed") == 0))
+            .select(*SERVICE_KEYS))
+
+
 def active_services(feed: Feed, days: DateRange) -> DataFrame:
     """(regular or added) and not removed, one row per feed, date and service."""
-    exceptions = service_exceptions(feed.calendar_dates, days)
-    added = exceptions.filter(F.col("kind") == "added").select(*SERVICE_KEYS)
-    removed = exceptions.filter(F.col("kind") == "removed").select(*SERVICE_KEYS)
-    running = regular_services(feed.calendar, days).unionByName(added)
-    return running.join(removed, SERVICE_KEYS, "left_anti").distinct()
+    return _resolve(_regular_rows(feed.calendar, days), _exception_rows(feed.calendar_dates, days))
 
 
 def all_active_services(feed: Feed) -> DataFrame:
@@ -148,9 +165,7 @@ def all_active_services(feed: Feed) -> DataFrame:
                .select(*SERVICE_KEYS))
     dated = (feed.calendar_dates
              .filter(F.col("exception_type").isin(1, 2))
-             .select("feed_id", "service_id", "exception_type",
+             .select("feed_id", "service_id", "exception_type", "date",
                      F.try_to_date("date", "yyyyMMdd").alias("service_date"))
              .filter(F.date_format("service_date", "yyyyMMdd") == F.col("date")))
-    added = dated.filter(F.col("exception_type") == 1).select(*SERVICE_KEYS)
-    removed = dated.filter(F.col("exception_type") == 2).select(*SERVICE_KEYS)
-    return regular.unionByName(added).join(removed, SERVICE_KEYS, "left_anti").distinct()
+    return _resolve(regular, dated)

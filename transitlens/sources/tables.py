@@ -8,8 +8,6 @@ table becomes an empty DataFrame.  Ids stay text so leading zeros survive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,21 +78,30 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], table_schema(name))
 
 
-@dataclass(frozen=True)
 class Feed:
-    """The eight tables of any number of feeds, as lazy DataFrames."""
+    """The eight tables of any number of feeds, as lazy DataFrames.
+
+    A table is opened the first time a job asks for it, so a job reads only
+    the tables it uses.
+    """
 
-    agency: DataFrame
-    stops: DataFrame
-    routes: DataFrame
-    trips: DataFrame
-    stop_times: DataFrame
-    shapes: DataFrame
-    calendar: DataFrame
-    calendar_dates: DataFrame
+    def __init__(self, loader):
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    agency = property(lambda self: self.table("agency"))
+    stops = property(lambda self: self.table("stops"))
+    routes = property(lambda self: self.table("routes"))
+    trips = property(lambda self: self.table("trips"))
+    stop_times = property(lambda self: self.table("stop_times"))
+    shapes = property(lambda self: self.table("shapes"))
+    calendar = property(lambda self: self.table("calendar"))
+    calendar_dates = property(lambda self: self.table("calendar_dates"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -113,11 +120,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """All eight tables of the feeds stored below ``folder``."""
-    return Feed(**{name: read_table(spark, folder, name) for name in FEED_TABLES})
+    """The feeds stored below ``folder`` as ``{folder}/{table}.parquet``."""
+    return Feed(lambda name: read_table(spark, folder, name))
 
 
 def feed_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Feed:
     """A feed from given DataFrames; tables not given are empty."""
-    return Feed(**{name: conform(frames[name], name) if name in frames else empty_table(spark, name)
-                   for name in FEED_TABLES})
+    return Feed(lambda name: conform(frames[name], name) if name in frames
+                else empty_table(spark, name))
