@@ -17,11 +17,15 @@ TIME_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
 
 
 def to_seconds(text: Column) -> Column:
-    """Seconds since the start of the service day, or null for null or malformed text."""
-    hours = F.regexp_extract(text, TIME_PATTERN, 1).try_cast("bigint")
-    minutes = F.regexp_extract(text, TIME_PATTERN, 2).try_cast("bigint")
-    seconds = F.regexp_extract(text, TIME_PATTERN, 3).try_cast("bigint")
-    total = F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
+    """Seconds since the start of the service day, or null for null or malformed text.
+
+    One pattern test, then plain substrings: a valid text always ends in
+    ``MM:SS``, and the hours are everything before the first colon.
+    """
+    hours = F.substring_index(text, ":", 1).try_cast("bigint")
+    minutes = F.substring(text, -5, 2).try_cast("int")
+    seconds = F.substring(text, -2, 2).try_cast("int")
+    total = F.try_add(F.try_multiply(hours, F.lit(3600)), (minutes * 60 + seconds).cast("bigint"))
     return F.when(text.rlike(TIME_PATTERN), total)
 
 

@@ -4,8 +4,9 @@ Work on geometry is done once per shape and stop pattern, never per trip:
 trips first collapse to distinct patterns ``(shape, stop_sequence, stop, line,
 direction)``, only shapes that running trips use are built, and each pattern
 row meets its shape's polyline in one join.  Snapping a stop to the nearest
-point of the polyline is a ``transform`` over the shape's edges inside that
-row, so stop and edge pairs never become rows of their own.
+point of the polyline is evaluated for whole Arrow batches of such rows with
+NumPy, so stop and edge pairs never become rows of their own, and segments
+are cut from the vertex arrays with ``slice``.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlens.functions.geometry import point, utm_epsg, utm_path_length, utm_zone
+from transitlens.functions.nearest import VERTEX_COLUMNS, nearest_batches
 from transitlens.functions.windows import (DEFAULT_CUTOFFS, day_seconds, headway_minutes,
                                            per_hour, window_index, window_label,
                                            window_length_s, window_table)
@@ -26,6 +29,7 @@ from transitlens.operators.services import DateRange
 from transitlens.operators.shapes import shape_lines
 from transitlens.operators.trips import BUS_ROUTE_TYPES, mode_trips
 from transitlens.operators.visits import STOP_TIME_COLUMNS, canonical_stops
+from transitlens.session import reusable
 from transitlens.sources.tables import Feed
 
 PATTERN_KEYS = ["feed_id", "service_date", "shape_id", "stop_sequence", "stop_id", "route_id",
@@ -70,42 +74,30 @@ def used_lines(feed: Feed, patterns: DataFrame) -> DataFrame:
     return shape_lines(feed.shapes.join(used, ["feed_id", "shape_id"], "left_semi"))
 
 
-def nearest_point(px: Column, py: Column) -> Column:
-    """The nearest point of the row's polyline to ``(px, py)``, in planar degrees.
+def snap_stops(patterns: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pattern rows with the measure, snapped point and distance of their stop on the shape.
 
-    Needs the columns ``verts`` (ordered points with ``cum`` and ``edge_len``)
-    and ``total``.  Returns ``struct<dist, edge, t, x, y, measure>`` of the
-    winning edge: the smallest distance, ties to the earliest edge.
+    Each pattern row meets its shape's vertex arrays in one join; the nearest
+    edge is then found for whole Arrow batches with NumPy, so stop and edge
+    pairs never become rows.  Also returns the winning ``edge`` and ``t``.
     """
-    verts = F.col("verts")
-    n_edges = F.size(verts) - 1
-
-    def on_edge(a: Column, i: Column) -> Column:
-        b = F.get(verts, i + 1)
-        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
-        len2 = dx * dx + dy * dy
-        raw = ((px - a["x"]) * dx + (py - a["y"]) * dy) / len2
-        t = F.when(len2 == 0, F.lit(0.0)).otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)))
-        qx, qy = a["x"] + t * dx, a["y"] + t * dy
-        ex, ey = px - qx, py - qy
-        return F.struct(F.sqrt(ex * ex + ey * ey).alias("dist"), i.alias("edge"), t.alias("t"),
-                        qx.alias("x"), qy.alias("y"),
-                        ((a["cum"] + t * a["edge_len"]) / F.col("total")).alias("measure"))
-
-    return F.array_min(F.transform(F.slice(verts, 1, n_edges), on_edge))
-
-
-def snap_stops(patterns: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pattern rows with the measure, snapped point and distance of their stop on the shape."""
     located = (patterns
                .join(stops.select("feed_id", "stop_id", "stop_lat", "stop_lon"), ["feed_id", "stop_id"])
                .filter(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull())
-               .join(lines.select("feed_id", "shape_id", "verts", "total"), ["feed_id", "shape_id"])
-               .withColumn("near", nearest_point(F.col("stop_lon"), F.col("stop_lat"))))
-    return located.drop("verts", "total").select(
-        "*", F.col("near.measure").alias("measure"),
-        point(F.col("near.x"), F.col("near.y")).alias("snap"),
-        F.col("near.dist").alias("snap_dist")).drop("near")
+               .withColumnRenamed("stop_lon", "px").withColumnRenamed("stop_lat", "py")
+               .join(lines.select("feed_id", "shape_id", *VERTEX_COLUMNS, "total"),
+                     ["feed_id", "shape_id"]))
+    fields = [f for f in located.schema.fields if f.name not in VERTEX_COLUMNS]
+    schema = T.StructType(fields + [T.StructField("edge", T.IntegerType()),
+                                    T.StructField("t", T.DoubleType()),
+                                    T.StructField("measure", T.DoubleType()),
+                                    T.StructField("snap_x", T.DoubleType()),
+                                    T.StructField("snap_y", T.DoubleType()),
+                                    T.StructField("snap_dist", T.DoubleType())])
+    snapped = located.mapInArrow(nearest_batches, schema)
+    dropped = ("snap_x", "snap_y", "px", "py", "total")
+    return snapped.select(*[c for c in snapped.columns if c not in dropped],
+                          point(F.col("snap_x"), F.col("snap_y")).alias("snap"))
 
 
 def snapped_stops(feed: Feed, days: DateRange,
@@ -117,12 +109,20 @@ def snapped_stops(feed: Feed, days: DateRange,
                     "direction_id", "measure", "snap", "snap_dist"))
 
 
-def segment_path(lines_verts: Column, total: Column, start_m: Column, end_m: Column,
-                 start_pt: Column, end_pt: Column) -> Column:
-    """Start point, the shape's vertices strictly between the two measures, end point."""
-    between = F.filter(lines_verts, lambda v: (v["cum"] / total > start_m) & (v["cum"] / total < end_m))
-    return F.concat(F.array(start_pt), F.transform(between, lambda v: point(v["x"], v["y"])),
-                    F.array(end_pt))
+def segment_path(geometry: Column, vcum: Column, total: Column, start: Column, end: Column) -> Column:
+    """Start snap, the shape's vertices strictly between the two measures, end snap.
+
+    ``start`` and ``end`` carry the snap point ``p``, its measure ``m`` and its
+    ``edge``.  Measures grow along the shape, so the vertices between form one
+    run of indexes: after the start edge (skipping its end vertex if the snap
+    lies on it) up to the end edge's first vertex (skipped if the snap lies on
+    it).  The run is cut with ``slice``, without visiting other vertices.
+    """
+    after = start["edge"] + 1
+    lo = F.when(F.get(vcum, after) / total > start["m"], after).otherwise(after + 1)
+    hi = F.when(F.get(vcum, end["edge"]) / total < end["m"], end["edge"]).otherwise(end["edge"] - 1)
+    between = F.slice(geometry, lo + 1, F.greatest(hi - lo + 1, F.lit(0)))
+    return F.concat(F.array(start["p"]), between, F.array(end["p"]))
 
 
 def route_segments(feed: Feed, days: DateRange,
@@ -140,10 +140,12 @@ def route_segments(feed: Feed, days: DateRange,
     snapped = snap_stops(patterns, stops, lines).join(
         stops.select("feed_id", "stop_id", "stop_name"), ["feed_id", "stop_id"])
     along = W.partitionBy("feed_id", "service_date", "shape_id").orderBy(*ALONG_SHAPE)
-    nxt = F.lead(F.struct(F.col("stop_id").alias("id"), F.col("stop_name").alias("name"),
-                          F.col("measure").alias("m"), F.col("snap").alias("p"))).over(along)
-    pairs = (snapped.withColumn("next", nxt).filter(F.col("next").isNotNull()))
-    shaped = pairs.join(lines.select("feed_id", "shape_id", "verts", "total"), ["feed_id", "shape_id"])
+    here = F.struct(F.col("stop_id").alias("id"), F.col("stop_name").alias("name"),
+                    F.col("measure").alias("m"), F.col("snap").alias("p"), F.col("edge").alias("edge"))
+    pairs = (snapped.withColumn("here", here).withColumn("next", F.lead("here").over(along))
+             .filter(F.col("next").isNotNull()))
+    shaped = pairs.join(lines.select("feed_id", "shape_id", "geometry", "vcum", "total"),
+                        ["feed_id", "shape_id"])
     return shaped.select(
         "feed_id", "service_date", "shape_id", "route_id", "route_short_name", "direction_id",
         "stop_sequence", F.col("stop_id").alias("start_stop_id"),
@@ -152,8 +154,8 @@ def route_segments(feed: Feed, days: DateRange,
         F.concat(F.col("stop_id"), F.lit(" - "), F.col("next.id")).alias("segment_id"),
         F.concat(F.col("stop_name"), F.lit(" - "), F.col("next.name")).alias("segment_name"),
         F.col("measure").alias("start_measure"),
-        segment_path(F.col("verts"), F.col("total"), F.col("measure"), F.col("next.m"),
-                     F.col("snap"), F.col("next.p")).alias("geometry"))
+        segment_path(F.col("geometry"), F.col("vcum"), F.col("total"), F.col("here"),
+                     F.col("next")).alias("geometry"))
 
 
 SEGMENT_FREQUENCY_COLUMNS = ["feed_id", "service_date", "route_id", "route_short_name",
@@ -204,7 +206,7 @@ def line_frequency(feed: Feed, days: DateRange, cutoffs: Sequence[float] = DEFAU
     """Per-line segment frequency and the all-lines totals, sharing one segment table."""
     windows = window_table(cutoffs)
     if segments is None:
-        segments = route_segments(feed, days, route_types)
+        segments = reusable(route_segments(feed, days, route_types))
     counts = line_stop_counts(feed, days, cutoffs, route_types)
     per_line = segment_frequency(segments, counts)
     totals = segment_totals(per_line, segments, window_length_s(F.col("window_idx"), windows))

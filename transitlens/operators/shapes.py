@@ -52,10 +52,11 @@ def shape_vertices(shapes: DataFrame) -> DataFrame:
             .filter(~F.coalesce(F.col("repeat"), F.lit(False)))
             .select(*SHAPE_KEYS, "shape_pt_sequence",
                     F.col("shape_pt_lon").alias("x"), F.col("shape_pt_lat").alias("y")))
-    by_idx = W.partitionBy(*SHAPE_KEYS).orderBy("vertex_idx")
+    # One ordering for every window below, so the rows are sorted once per shape.
+    by_idx = W.partitionBy(*SHAPE_KEYS).orderBy("shape_pt_sequence", "y", "x")
     whole = W.partitionBy(*SHAPE_KEYS)
     running = by_idx.rowsBetween(W.unboundedPreceding, W.currentRow)
-    vertex_order = W.partitionBy(*SHAPE_KEYS).orderBy("shape_pt_sequence", "y", "x")
+    vertex_order = by_idx
     step = planar_distance(F.lag("x").over(by_idx), F.lag("y").over(by_idx), F.col("x"), F.col("y"))
     return (kept
             .withColumn("vertex_idx", (F.row_number().over(vertex_order) - 1).cast("int"))
@@ -72,8 +73,9 @@ def shape_vertices(shapes: DataFrame) -> DataFrame:
 def shape_lines(shapes: DataFrame) -> DataFrame:
     """One polyline per shape with at least two points after dropping repeats.
 
-    Besides ``geometry`` the row keeps ``verts``: the points with their
-    cumulative length and the length of the edge that starts there, which the
+    Besides ``geometry`` the row keeps, as plain double arrays in vertex
+    order, ``vx`` and ``vy`` (coordinates), ``vcum`` (length travelled before
+    the vertex) and ``vlen`` (length of the edge starting there), which the
     stop-snapping and cutting steps need.  A polyline is one geometry, so its
     vertices are gathered into one row per shape.
     """
@@ -85,7 +87,9 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
                     F.max("n_points").alias("n_points")))
     return grouped.select(*SHAPE_KEYS, "n_points",
                           F.transform("verts", lambda v: point(v["x"], v["y"])).alias("geometry"),
-                          "verts", "total")
+                          F.col("verts.x").alias("vx"), F.col("verts.y").alias("vy"),
+                          F.col("verts.cum").alias("vcum"), F.col("verts.edge_len").alias("vlen"),
+                          "total")
 
 
 def vertex_measures(shapes: DataFrame) -> DataFrame:

@@ -60,6 +60,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def reusable(df):
+    """Materialises ``df`` once in the shared checkpoint folder and cuts its lineage.
+
+    For results that a plan uses more than once (for example segments that
+    are both joined to counts and searched for their first row): they are
+    computed once, and a lost executor re-reads them instead of recomputing.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     base = shared_dir(spark)

@@ -10,6 +10,7 @@ The result has the layout of the delivery table the landing job reads.
 
 from __future__ import annotations
 
+import sys
 import io
 import zipfile
 from collections.abc import Iterator
@@ -18,6 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
+# Executors run this module's functions; they travel with each task, so workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_SCHEMA = "path string, archive string, member string, received_at timestamp, size bigint"
 CONTENT_SCHEMA = MEMBER_SCHEMA + ", content string"
 

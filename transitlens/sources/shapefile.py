@@ -11,6 +11,7 @@ layer is spread over many tasks instead of one.
 
 from __future__ import annotations
 
+import sys
 import datetime as dt
 import os
 import struct
@@ -18,6 +19,12 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
+from pyspark import cloudpickle
+
+# Executors run this module's functions; they travel with each task, so workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POINT, POLYLINE = 1, 3
 
 # Coordinate system of WGS-84 longitude and latitude in the ESRI WKT form.

@@ -111,12 +111,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+# Tables large enough that their rows should be spread over all cores, by key.
+SPREAD_KEYS = {"stop_times": ["feed_id", "trip_id"], "shapes": ["feed_id", "shape_id"],
+               "trips": ["feed_id", "trip_id"]}
+
+
+def spread(df: DataFrame, name: str) -> DataFrame:
+    """Hash-partitions a big table by its key when its source is in fewer pieces than cores.
+
+    A source stored as a few large row groups would otherwise be parsed,
+    joined and pre-aggregated by a few tasks; a source already in many
+    pieces (the normal case for large data) is left as it is.
+    """
+    keys = SPREAD_KEYS.get(name)
+    if not keys:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` (a file or a folder) as a typed table."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if not _exists(spark, path):
         return empty_table(spark, name)
-    return conform(spark.read.parquet(path), name)
+    return spread(conform(spark.read.parquet(path), name), name)
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
