@@ -5,7 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from transitlens.functions.geometry import utm_epsg, utm_project, utm_zone
+import numpy as np
+
+from transitlens.functions.geometry import utm_epsg, utm_zone
+from transitlens.functions.projection import utm_xy, with_utm_length
 from transitlens.functions.times import to_hms, to_seconds, wrap_once
 from transitlens.functions.windows import hour_label, window_table
 
@@ -73,15 +76,28 @@ def snyder_utm(lon, lat, zone, south):
     return x + 500000.0, y + (10000000.0 if south else 0.0)
 
 
-def test_utm_projection_agrees_with_an_independent_series(spark):
+def test_utm_projection_agrees_with_an_independent_series():
     points = [(13.4, 52.5, 33, False), (151.2, -33.9, 56, True), (9.0, 0.0, 32, False),
               (10.5, 48.1, 32, False), (-70.0, -30.0, 19, True), (100.3, 13.7, 47, False)]
-    df = spark.createDataFrame(points, "lon double, lat double, zone int, south boolean")
-    rows = df.select("lon", "lat", "zone", "south",
-                     utm_project(F.col("lon"), F.col("lat"), F.col("zone"), F.col("south")).alias("p")
-                     ).collect()
-    for r in rows:
-        e, n = snyder_utm(r.lon, r.lat, r.zone, r.south)
-        assert abs(r.p.x - e) < 0.01 and abs(r.p.y - n) < 0.01, (r, e, n)
-    centre = [r for r in rows if r.lon == 9.0][0]
-    assert abs(centre.p.x - 500000.0) < 1e-6 and abs(centre.p.y) < 1e-6
+    lon, lat, zone, south = (np.array(c) for c in zip(*points))
+    e, n = utm_xy(lon.astype(float), lat.astype(float), zone, south)
+    for i, (x, y, z, s) in enumerate(points):
+        want_e, want_n = snyder_utm(x, y, z, s)
+        assert abs(e[i] - want_e) < 0.01 and abs(n[i] - want_n) < 0.01, (points[i], e[i], n[i])
+    assert abs(e[2] - 500000.0) < 1e-6 and abs(n[2]) < 1e-6
+
+
+def test_line_lengths_in_metres(spark):
+    rows = [([(9.0, 0.0), (9.0, 0.001), (9.001, 0.001)], 32, False), ([(13.4, 52.5)], 33, False),
+            ([], 33, False), ([(151.2, -33.9), (151.21, -33.9)], 56, True)]
+    df = spark.createDataFrame(
+        [([{"x": x, "y": y} for x, y in g], z, s) for g, z, s in rows],
+        "geometry array<struct<x: double, y: double>>, zone int, south boolean")
+    got = [r.m for r in with_utm_length(df, "geometry", "zone", "south", "m").collect()]
+    for (g, z, s), m in zip(rows, got):
+        want = 0.0
+        for (x0, y0), (x1, y1) in zip(g, g[1:]):
+            e0, n0 = snyder_utm(x0, y0, z, s)
+            e1, n1 = snyder_utm(x1, y1, z, s)
+            want += math.hypot(e1 - e0, n1 - n0)
+        assert abs(m - want) < 1e-3

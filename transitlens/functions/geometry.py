@@ -1,42 +1,15 @@
 """Geometry as plain columns: points are ``struct<x: double, y: double>`` (x is
 longitude), lines are arrays of points, all in WGS-84 degrees unless stated.
 
-Metric lengths use the transverse Mercator projection of UTM, evaluated with
-the Krüger series to sixth order in the third flattening (Karney 2011,
-"Transverse Mercator with an accuracy of a few nanometers"), written as column
-arithmetic so it runs inside Spark's generated code.
+Zones of the UTM grid are chosen here as column expressions; the projection
+itself and metric lengths are in ``projection``.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# WGS-84 ellipsoid and UTM parameters.
-WGS84_A = 6378137.0
-WGS84_F = 1 / 298.257223563
-UTM_SCALE = 0.9996
-UTM_FALSE_EASTING = 500000.0
-UTM_FALSE_NORTHING_SOUTH = 10000000.0
-
-_N = WGS84_F / (2 - WGS84_F)
-_E = 2 * math.sqrt(_N) / (1 + _N)
-_RECTIFYING_RADIUS = WGS84_A / (1 + _N) * (1 + _N ** 2 / 4 + _N ** 4 / 64 + _N ** 6 / 256)
-# Series coefficients alpha_1 .. alpha_6 of the forward projection.
-_ALPHA = [
-    _N / 2 - 2 * _N ** 2 / 3 + 5 * _N ** 3 / 16 + 41 * _N ** 4 / 180 - 127 * _N ** 5 / 288
-    + 7891 * _N ** 6 / 37800,
-    13 * _N ** 2 / 48 - 3 * _N ** 3 / 5 + 557 * _N ** 4 / 1440 + 281 * _N ** 5 / 630
-    - 1983433 * _N ** 6 / 1935360,
-    61 * _N ** 3 / 240 - 103 * _N ** 4 / 140 + 15061 * _N ** 5 / 26880 + 167603 * _N ** 6 / 181440,
-    49561 * _N ** 4 / 161280 - 179 * _N ** 5 / 168 + 6601661 * _N ** 6 / 7257600,
-    34729 * _N ** 5 / 80640 - 3418889 * _N ** 6 / 1995840,
-    212378941 * _N ** 6 / 319334400,
-]
-
-
 def point(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
@@ -61,36 +34,3 @@ def utm_zone(lon: Column, lat: Column) -> Column:
 def utm_epsg(zone: Column, lat: Column) -> Column:
     """EPSG code of the UTM zone: 326zz north of the equator, 327zz south."""
     return F.when(lat >= 0, F.lit(32600) + zone).otherwise(F.lit(32700) + zone).cast("int")
-
-
-def utm_project(lon: Column, lat: Column, zone: Column, south: Column) -> Column:
-    """Easting and northing in metres of a point in the given UTM zone, as ``struct<x, y>``."""
-    central = (zone.cast("double") - 1) * 6 - 180 + 3
-    phi = F.radians(lat)
-    lam = F.radians(lon - central)
-    sin_phi = F.sin(phi)
-    tau = F.sinh(F.atanh(sin_phi) - F.lit(_E) * F.atanh(F.lit(_E) * sin_phi))
-    xi_p = F.atan2(tau, F.cos(lam))
-    eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + tau * tau))
-    xi, eta = xi_p, eta_p
-    for j, alpha in enumerate(_ALPHA, start=1):
-        xi = xi + F.lit(alpha) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
-        eta = eta + F.lit(alpha) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
-    k = UTM_SCALE * _RECTIFYING_RADIUS
-    easting = F.lit(UTM_FALSE_EASTING) + F.lit(k) * eta
-    northing = F.lit(k) * xi + F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
-    return F.struct(easting.alias("x"), northing.alias("y"))
-
-
-def path_length(points: Column) -> Column:
-    """Sum of straight distances between consecutive points of an array of ``struct<x, y>``."""
-    n = F.greatest(F.size(points) - 1, F.lit(0))
-    steps = F.zip_with(F.slice(points, 1, n), F.slice(points, 2, n),
-                       lambda a, b: planar_distance(a["x"], a["y"], b["x"], b["y"]))
-    return F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
-
-
-def utm_path_length(points: Column, zone: Column, south: Column) -> Column:
-    """Length in metres of a line after projecting every point to the given UTM zone."""
-    projected = F.transform(points, lambda p: utm_project(p["x"], p["y"], zone, south))
-    return path_length(projected)

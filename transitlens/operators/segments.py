@@ -18,7 +18,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlens.functions.geometry import point, utm_epsg, utm_path_length, utm_zone
+from transitlens.functions.geometry import point, utm_epsg, utm_zone
+from transitlens.functions.projection import with_utm_length
 from transitlens.functions.nearest import VERTEX_COLUMNS, nearest_batches
 from transitlens.functions.windows import (DEFAULT_CUTOFFS, day_seconds, headway_minutes,
                                            per_hour, window_index, window_label,
@@ -236,6 +237,7 @@ def busiest_segments(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def segment_lines(segments: DataFrame) -> DataFrame:
     """Lines, routes and shapes running along each segment."""
+    segments = reusable(segments)
     stats = (segments.groupBy("feed_id", "service_date", "segment_id")
              .agg(F.collect_set("route_short_name").alias("names"),
                   F.count_distinct("route_id").alias("n_routes"),
@@ -262,10 +264,10 @@ def utm_zones(segments: DataFrame) -> DataFrame:
 
 def segment_lengths(segments: DataFrame) -> DataFrame:
     """Segments with ``epsg`` and ``distance_m``, measured in their feed's UTM zone."""
-    zones = utm_zones(segments)
-    return (segments.join(zones, ["feed_id", "service_date"])
-            .withColumn("distance_m", utm_path_length(F.col("geometry"), F.col("utm_zone"),
-                                                      F.col("hemisphere") == "S")))
+    segments = reusable(segments)
+    zones = utm_zones(segments).withColumn("south", F.col("hemisphere") == "S")
+    joined = segments.join(zones, ["feed_id", "service_date"])
+    return with_utm_length(joined, "geometry", "utm_zone", "south", "distance_m")
 
 
 def line_lengths(lengths: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from transitlens.functions.geometry import (planar_distance, point, utm_epsg, utm_path_length,
-                                            utm_zone)
+from transitlens.functions.geometry import planar_distance, point, utm_epsg, utm_zone
+from transitlens.functions.projection import with_utm_length
 
 SHAPE_KEYS = ["feed_id", "shape_id"]
 
@@ -101,11 +101,10 @@ def vertex_measures(shapes: DataFrame) -> DataFrame:
 
 def shape_lengths(shapes: DataFrame) -> DataFrame:
     """Length of every polyline in degrees and in metres in the UTM zone of its first point."""
-    lines = shape_lines(shapes)
     first = F.col("geometry")[0]
-    zone = utm_zone(first["x"], first["y"])
-    return (lines
-            .withColumn("zone", zone)
-            .select(*SHAPE_KEYS, "n_points", F.col("total").alias("length_deg"),
-                    utm_epsg(F.col("zone"), first["y"]).alias("epsg"),
-                    utm_path_length(F.col("geometry"), F.col("zone"), first["y"] < 0).alias("length_m")))
+    lines = (shape_lines(shapes)
+             .select(*SHAPE_KEYS, "n_points", F.col("total").alias("length_deg"), "geometry",
+                     utm_zone(first["x"], first["y"]).alias("zone"), (first["y"] < 0).alias("south"))
+             .withColumn("epsg", utm_epsg(F.col("zone"), F.col("geometry")[0]["y"])))
+    measured = with_utm_length(lines, "geometry", "zone", "south", "length_m")
+    return measured.select(*SHAPE_KEYS, "n_points", "length_deg", "epsg", "length_m")

@@ -20,10 +20,11 @@ TRIP_COLUMNS = ["feed_id", "service_date", "trip_id", "route_id", "service_id",
 
 def trips_on_date(feed: Feed, days: DateRange) -> DataFrame:
     """Distinct trips rows whose service runs, one row per trips row and date."""
-    running = active_services(feed, days)
-    return (feed.trips.distinct()
-            .join(running, ["feed_id", "service_id"])
-            .select(*TRIP_COLUMNS))
+    return _running_rows(feed.trips.distinct(), feed, days)
+
+
+def _running_rows(trips: DataFrame, feed: Feed, days: DateRange) -> DataFrame:
+    return trips.join(active_services(feed, days), ["feed_id", "service_id"]).select(*TRIP_COLUMNS)
 
 
 def route_rows(routes: DataFrame, route_types: Sequence[int] | None) -> DataFrame:
@@ -41,7 +42,9 @@ def mode_trips(feed: Feed, days: DateRange,
     One row per distinct combination of a running trips row and a matching
     routes row, carrying ``route_short_name`` and ``route_type``.
     """
-    return (trips_on_date(feed, days)
+    # copies of a trips row collapse in the final distinct, which is pre-aggregated on
+    # every partition, so trips are not made distinct first
+    return (_running_rows(feed.trips, feed, days)
             .join(route_rows(feed.routes, route_types), ["feed_id", "route_id"])
             .select("feed_id", "service_date", "trip_id", "route_id", "route_short_name",
                     "route_type", "service_id", "direction_id", "shape_id")
