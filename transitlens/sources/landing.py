@@ -189,7 +189,8 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     fresh = newer_than_landed(versions, log)
     files = feed_files.join(fresh.select("delivery_id"), "delivery_id", "left_semi")
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
-    split_records(files, spread).write.mode("overwrite").parquet(staging)
+    parts = spread or spark.sparkContext.defaultParallelism
+    split_records(files, parts).write.mode("overwrite").parquet(staging)
     records = spark.read.parquet(staging)
     for table in FEED_TABLES:
         (typed_rows(records, table).write.mode("overwrite")
