@@ -61,6 +61,20 @@ def day_seconds(seconds: Column, cutoffs: Sequence[float]) -> Column:
     return wrap_once(seconds) if wraps(cutoffs) else seconds
 
 
+def placed(seconds: Column, cutoffs: Sequence[float], windows: list[Window]) -> Column:
+    """``struct<s, idx>``: the binned seconds (wrapped as ``day_seconds``) and window index.
+
+    The seconds are bound once to a lambda variable, so the parsing that
+    produces them runs once per row; written inline, the optimizer would copy
+    it into every bound test of the window conditions.
+    """
+    def bin_one(s: Column) -> Column:
+        day = day_seconds(s, cutoffs)
+        return F.struct(day.alias("s"), window_index(day, windows).alias("idx"))
+
+    return F.transform(F.array(seconds), bin_one)[0]
+
+
 def _pick(seconds: Column, windows: list[Window], value) -> Column:
     expr = None
     for w in windows:

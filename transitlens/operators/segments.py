@@ -21,9 +21,8 @@ from pyspark.sql import types as T
 from transitlens.functions.geometry import point, utm_epsg, utm_zone
 from transitlens.functions.projection import with_utm_length
 from transitlens.functions.nearest import VERTEX_COLUMNS, nearest_batches
-from transitlens.functions.windows import (DEFAULT_CUTOFFS, day_seconds, headway_minutes,
-                                           per_hour, window_index, window_label,
-                                           window_length_s, window_table)
+from transitlens.functions.windows import (DEFAULT_CUTOFFS, headway_minutes, per_hour, placed,
+                                           window_label, window_length_s, window_table)
 from transitlens.functions.times import to_seconds
 from transitlens.operators.frequency import line_stop_counts, sorted_names, top_k
 from transitlens.operators.services import DateRange
@@ -310,8 +309,8 @@ def trip_segment_frequency(feed: Feed, days: DateRange,
     paired = (visits
               .withColumn("next", F.min(F.struct("stop_sequence", "stop_id")).over(by_trip))
               .filter(F.col("next").isNotNull())
-              .withColumn("window_idx", window_index(
-                  day_seconds(to_seconds(F.col("departure_time")), cutoffs), windows))
+              .withColumn("window_idx", placed(to_seconds(F.col("departure_time")), cutoffs,
+                                               windows)["idx"])
               .filter(F.col("window_idx").isNotNull())
               .select("feed_id", "trip_id", F.col("stop_id").alias("start_stop_id"),
                       F.col("next.stop_id").alias("end_stop_id"), "window_idx"))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.times import to_seconds, wrap_once
-from transitlens.functions.windows import (Window, day_seconds, window_index, window_label,
-                                           window_table)
+from transitlens.functions.windows import Window, placed, window_label, window_table
 from transitlens.sources.tables import TABLE_COLUMNS
 
 STOP_TIME_COLUMNS = [c for c, _ in TABLE_COLUMNS["stop_times"]]
@@ -60,13 +59,18 @@ def windowed_visits(stop_times: DataFrame, trips: DataFrame,
     """
     windows = window_table(cutoffs)
     keep = ["feed_id", "service_date", "trip_id", *trip_columns]
-    visits = stop_times.join(trips.select(*keep).distinct(), ["feed_id", "trip_id"])
+    # The running trips are the hash side; stop_times stream through partitioned by
+    # trip and are never collected, whatever the runtime sizes look like.
+    running = trips.select(*keep).distinct().hint("shuffle_hash")
+    visits = stop_times.join(running, ["feed_id", "trip_id"])
     if distinct_rows:
         visits = visits.select(*STOP_TIME_COLUMNS, "service_date", *trip_columns).distinct()
-    dep = day_seconds(to_seconds(F.col("departure_time")), cutoffs)
+    where = placed(to_seconds(F.col("departure_time")), cutoffs, windows)
     visits = (visits
-              .withColumn("departure_s", dep)
-              .withColumn("window_idx", window_index(F.col("departure_s"), windows))
+              .withColumn("placed", where)
+              .withColumn("departure_s", F.col("placed.s"))
+              .withColumn("window_idx", F.col("placed.idx"))
+              .drop("placed")
               .filter(F.col("window_idx").isNotNull()))
     return visits, windows
 

@@ -8,6 +8,8 @@ table becomes an empty DataFrame.  Ids stay text so leading zeros survive.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +131,10 @@ def spread(df: DataFrame, name: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    # The row count observed here also keeps later filters above the exchange, so
+    # parsing and filtering run on the spread rows rather than in the few scan tasks.
+    return (df.repartition(cores, *keys)
+            .observe(f"{name}_rows_spread_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows")))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
