@@ -53,7 +53,7 @@ def golden_frames(spark):
     calendar_dates = [dict(feed_id=f, service_id="ADD", date="20231127", exception_type=1),
                       dict(feed_id=f, service_id="OFF", date="20231127", exception_type=2)]
     agency = [dict(feed_id=f, agency_id="A1", agency_name="Golden", agency_url="https://a.example",
-                   agency_timezone="Europe/Berlin")]
+                   agency_timezone="Europe/Paris")]
     return {"stops": _rows(spark, "stops", stops), "routes": _rows(spark, "routes", routes),
             "trips": _rows(spark, "trips", trips), "stop_times": _rows(spark, "stop_times", stop_times),
             "shapes": _rows(spark, "shapes", shapes), "calendar": _rows(spark, "calendar", calendar),
