@@ -10,8 +10,8 @@ The result has the layout of the delivery table the landing job reads.
 
 from __future__ import annotations
 
-import sys
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.sources.tables import path_exists
 from pyspark import cloudpickle
 
 # Executors run this module's functions; they travel with each task, so workers
@@ -97,10 +98,8 @@ def ingest_archives(spark: SparkSession, folder: str, target: str) -> DataFrame:
     An archive member already present (same archive and member) is skipped, so
     running again over the same folder adds nothing.  Returns the table.
     """
-    from transitlens.sources.tables import _exists
-
     incoming = read_archives(spark, folder)
-    if _exists(spark, target):
+    if path_exists(spark, target):
         seen = spark.read.parquet(target).select("archive", "member")
         incoming = incoming.join(seen, ["archive", "member"], "left_anti")
     incoming.write.mode("append").parquet(target)

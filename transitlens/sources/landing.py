@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from transitlens.sources import csv_text
 from transitlens.sources.tables import (FEED_TABLES, REQUIRED_COLUMNS, TABLE_COLUMNS, Feed,
-                                        feed_from_frames)
+                                        feed_from_frames, path_exists)
 
 VERSION_KEYS = ["feed_id", "member"]
 
@@ -151,8 +151,7 @@ LOG_COLUMNS = ["feed_id", "member", "delivery_id", "received_at", "rows_landed",
 
 
 def _read_if_present(spark, path: str) -> DataFrame | None:
-    from transitlens.sources.tables import _exists
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def newer_than_landed(versions: DataFrame, log: DataFrame | None) -> DataFrame:

@@ -11,10 +11,10 @@ layer is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-import sys
 import datetime as dt
 import os
 import struct
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd

@@ -106,7 +106,7 @@ class Feed:
     calendar_dates = property(lambda self: self.table("calendar_dates"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -140,7 +140,7 @@ def spread(df: DataFrame, name: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` (a file or a folder) as a typed table."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty_table(spark, name)
     return spread(conform(spark.read.parquet(path), name), name)
 

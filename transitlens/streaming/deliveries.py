@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.sources.landing import land_deliveries
-from transitlens.sources.tables import _exists
 
 STATE_KEYS = ["feed_id", "member", "content_hash"]
 RESULT_COLUMNS = ["feed_id", "member", "current_delivery_id", "current_received_at", "deliveries",
@@ -105,6 +104,3 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, work_dir: str,
                                      "distinct_contents bigint")
     return current_files(state)
 
-
-def has_progress(spark: SparkSession, work_dir: str) -> bool:
-    return _exists(spark, f"{work_dir}/_checkpoint")
