@@ -121,6 +121,28 @@ def test_landing_matches_brute_force(spark, sf_dir, deliveries, tmp_path):
         spark.read.parquet(os.path.join(sf_dir, "feed_files.parquet")), target).collect()}
     assert again == {k: r.delivery_id for k, r in got.items()}
     assert spark.read.parquet(f"{target}/stops").count() == landed
+    # read back as a feed of current versions, with the landed table types
+    feed = landing.read_landed(spark, target)
+    assert feed.stops.count() == landed
+    assert feed.stops.columns == [c for c, _ in TABLE_COLUMNS["stops"]]
+
+
+def test_empty_new_version_hides_the_old_rows(spark, sf_dir, tmp_path):
+    files = spark.read.parquet(os.path.join(sf_dir, "feed_files.parquet"))
+    target = str(tmp_path / "empty")
+    landing.land_deliveries(files, target)
+    before = landing.read_landed(spark, target).routes.count()
+    assert before > 0
+    # a newer routes.txt of one feed with a header only, made up for the test
+    one = files.filter(F.col("member") == "routes.txt").orderBy("delivery_id").limit(1)
+    feed_id = one.first().feed_id
+    newer = (one.withColumn("delivery_id", F.col("delivery_id") + 10 ** 9)
+             .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 400 DAYS"))
+             .withColumn("content", F.lit("route_id,route_short_name,route_type\n")))
+    landing.land_deliveries(newer, target)
+    routes = landing.read_landed(spark, target).routes
+    assert routes.filter(F.col("feed_id") == feed_id).count() == 0
+    assert routes.count() < before
 
 
 def test_late_row_never_replaces_a_newer_version(spark, sf_dir, tmp_path):

@@ -79,12 +79,18 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype)
 
 
-def typed_rows(records: DataFrame, table: str) -> DataFrame:
-    """Accepted records of one table as a typed table with ``feed_id`` first."""
+def typed_rows(records: DataFrame, table: str, with_delivery: bool = False) -> DataFrame:
+    """Accepted records of one table as a typed table with ``feed_id`` first.
+
+    ``with_delivery`` keeps the ``delivery_id`` of the file each row came from
+    as a last column, which the landed tables carry.
+    """
     rows = records.filter((F.col("table") == table) & F.col("accepted"))
     cols = [F.col("feed_id")]
     for name, dtype in TABLE_COLUMNS[table][1:]:
         cols.append(_typed(csv_text.value_of(F.col("header"), F.col("values"), name), dtype).alias(name))
+    if with_delivery:
+        cols.append(F.col("delivery_id"))
     return rows.select(*cols)
 
 
@@ -173,7 +179,8 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     """Lands the current version of every delivered file below ``target``.
 
     Writes ``{target}/{table}`` partitioned by ``feed_id`` (a new version
-    replaces only its own feed's partition), rejected lines to
+    replaces only its own feed's partition; each row keeps its
+    ``delivery_id``, see ``read_landed``), rejected lines to
     ``{target}/_rejected`` with delivery id and line number, and appends the
     landed versions to ``{target}/_versions`` last.  That log is the progress
     record: a rerun skips versions already landed, and a run stopped before
@@ -192,7 +199,7 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     split_records(files, parts).write.mode("overwrite").parquet(staging)
     records = spark.read.parquet(staging)
     for table in FEED_TABLES:
-        (typed_rows(records, table).write.mode("overwrite")
+        (typed_rows(records, table, with_delivery=True).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed_id").parquet(f"{target}/{table}"))
     (rejected_lines(records).write.mode("overwrite")
@@ -210,3 +217,27 @@ def current_of(log: DataFrame) -> DataFrame:
     return (log.groupBy(*VERSION_KEYS).agg(best.alias("v"))
             .select(*VERSION_KEYS, "v.delivery_id", "v.received_at", "v.rows_landed",
                     "v.rows_rejected"))
+
+
+def read_landed(spark, target: str) -> Feed:
+    """The landed tables below ``target`` as a feed, current versions only.
+
+    Rows are kept when their ``delivery_id`` is the current version of their
+    feed and member in the ``_versions`` log, so a version that landed no row
+    still hides the rows of the version it replaced.
+    """
+    from transitlens.sources.tables import conform, empty_table
+
+    log = _read_if_present(spark, f"{target}/_versions")
+
+    def load(table: str) -> DataFrame:
+        path = f"{target}/{table}"
+        if log is None or not path_exists(spark, path):
+            return empty_table(spark, table)
+        current = (current_of(log)
+                   .filter(member_table(F.col("member")) == table)
+                   .select("feed_id", "delivery_id"))
+        rows = spark.read.parquet(path).join(current, ["feed_id", "delivery_id"], "left_semi")
+        return conform(rows, table)
+
+    return Feed(load)
