@@ -24,6 +24,7 @@ CASES = {
     "stop_frequency_date_range": (stops.stop_frequency_date_range,
                                   stops_sql.STOP_FREQUENCY_DATE_RANGE_SQL),
     "stop_frequency_change": (stops.stop_frequency_change, stops_sql.STOP_FREQUENCY_CHANGE_SQL),
+    "stop_frequency_hourly": (stops.stop_frequency_hourly, stops_sql.STOP_FREQUENCY_HOURLY_SQL),
     "line_stop_counts": (stops.line_stop_counts, stops_sql.LINE_STOP_COUNTS_SQL),
     "peak_trips": (stops.peak_trips, stops_sql.PEAK_TRIPS_SQL),
     "busiest_stops": (stops.busiest_stops, stops_sql.BUSIEST_STOPS_SQL),

@@ -18,6 +18,9 @@ STOP_WINDOW_COLUMNS = ["feed_id", "service_date", "stop_id", "window_idx", "wind
 # the evening peak, the evening and the night past midnight.
 PEAK_CUTOFFS = (4, 6, 9, 15, 19, 22, 26)
 
+# One window per hour of the service day.
+HOURLY_CUTOFFS = tuple(range(25))
+
 # Default range of the multi-date reports: the week around Christmas 2023,
 # with weekdays, a weekend and public holidays.
 RANGE_FIRST, RANGE_LAST = "2023-12-20", "2023-12-27"
@@ -54,6 +57,13 @@ def stop_frequency_window_lines(spark: SparkSession, folder: str, date=DEFAULT_D
             .select(*STOP_WINDOW_COLUMNS))
 
 
+def stop_frequency_hourly(spark: SparkSession, folder: str, date=DEFAULT_DATE) -> DataFrame:
+    """Bus stop frequency in 24 one-hour windows, for timetable charts of a stop's day."""
+    feed = read_feed(spark, folder)
+    return (frequency.stop_frequency(feed, DateRange.of(date), HOURLY_CUTOFFS)
+            .select(*STOP_WINDOW_COLUMNS))
+
+
 def stop_frequency_date_range(spark: SparkSession, folder: str, first=RANGE_FIRST,
                               last=RANGE_LAST, cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
     """Bus stop frequency for every date of ``[first, last]`` in one pass over stop_times."""

@@ -44,12 +44,18 @@ JOIN sl l ON l.feed_id = s.feed_id AND l.service_date = s.service_date AND l.sto
 JOIN cs p ON p.feed_id = s.feed_id AND p.stop_id = s.stop_id"""
 
 
+# One window per hour of the service day.
+HOUR_WINDOWS = """windows AS (SELECT h AS window_idx, printf('%d:00-%d:00', h, h + 1) AS "window",
+  h * 3600 AS start_s, (h + 1) * 3600 AS end_s FROM range(24) AS t(h))"""
+
 STOP_FREQUENCY_SQL = stop_frequency_sql(DATE, DATE, "3, 700", DAY_WINDOW, True)
 STOP_FREQUENCY_ALL_MODES_SQL = stop_frequency_sql(DATE, DATE, None, DAY_WINDOW, True)
 STOP_FREQUENCY_WINDOWS_SQL = stop_frequency_sql(DATE, DATE, "3, 700", PEAK_WINDOWS, False,
                                                 with_idx=True)
 STOP_FREQUENCY_WINDOW_LINES_SQL = stop_frequency_sql(DATE, DATE, "3, 700", PEAK_WINDOWS, False,
                                                      scope="window", with_idx=True)
+STOP_FREQUENCY_HOURLY_SQL = stop_frequency_sql(DATE, DATE, "3, 700", HOUR_WINDOWS, True,
+                                               with_idx=True)
 STOP_FREQUENCY_DATE_RANGE_SQL = stop_frequency_sql(RANGE_FIRST, RANGE_LAST, "3, 700",
                                                    DAY_WINDOW, True)
 
