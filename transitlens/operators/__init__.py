@@ -1,0 +1,2 @@
+"""DataFrame operators: service calendar, running trips, stop visits, stop and line frequency,
+shapes, stop-to-stop segments and feed quality."""
