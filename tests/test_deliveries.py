@@ -6,6 +6,7 @@ for the tests.
 """
 
 import csv
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -180,3 +181,5 @@ def test_stream_does_not_depend_on_batches(spark, sf_dir, deliveries, tmp_path):
     again = {tuple(r) for r in run_delivery_stream(
         spark, str(tmp_path / "four" / "incoming"), str(tmp_path / "four" / "work")).collect()}
     assert again == four
+    # superseded state versions of a finished run are removed; the newest stays
+    assert len(glob.glob(str(tmp_path / "four" / "work" / "state" / "batch=*"))) == 1

@@ -59,6 +59,24 @@ def latest_state(spark: SparkSession, state_dir: str, before: int | None = None)
     return spark.read.parquet(f"{state_dir}/batch={done[-1]}")
 
 
+def drop_superseded(spark: SparkSession, state_dir: str, written: list[int]) -> None:
+    """Deletes state versions this run wrote that a newer version of this run replaces.
+
+    Called after the query ended without error, when every batch is committed
+    to the checkpoint, so no replay can need them.  Versions from earlier runs
+    are left alone.
+    """
+    if len(written) < 2:
+        return
+    jvm = spark.sparkContext._jvm
+    newest = max(written)
+    for batch_id in sorted(set(written)):
+        if batch_id == newest:
+            continue
+        path = jvm.org.apache.hadoop.fs.Path(f"{state_dir}/batch={batch_id}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def process_batch(rows: DataFrame, batch_id: int, work_dir: str) -> None:
     """Fold one micro-batch into a new state version and land newer file versions."""
     spark = rows.sparkSession
@@ -91,12 +109,19 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, work_dir: str,
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
+    written: list[int] = []
+
+    def each_batch(rows: DataFrame, batch_id: int) -> None:
+        process_batch(rows, batch_id, work_dir)
+        written.append(batch_id)
+
     query = (stream.writeStream
-             .foreachBatch(lambda rows, batch_id: process_batch(rows, batch_id, work_dir))
+             .foreachBatch(each_batch)
              .option("checkpointLocation", f"{work_dir}/_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    drop_superseded(spark, f"{work_dir}/state", written)
     state = latest_state(spark, f"{work_dir}/state")
     if state is None:
         return spark.createDataFrame([], "feed_id string, member string, current_delivery_id bigint, "
