@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from transitlens.plans.service_sql import (CANON_STOPS, DATE, HOLIDAY, RANGE_FIRST, RANGE_LAST,
-                                           days, running, seconds, wrapped)
+                                           running, seconds, wrapped)
 
 # The default window: the whole service day.
 DAY_WINDOW = """windows AS (SELECT * FROM (VALUES (0, '0:00-24:00', 0, 86400))
