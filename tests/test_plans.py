@@ -39,3 +39,12 @@ def test_scan_filters_are_pushed(spark, sf_dir):
     assert "PushedFilters" in text
     # stop_times is read with only the columns the job needs
     assert "ReadSchema: struct<feed_id:string,trip_id:string,departure_time:string,stop_id:string>" in text
+
+
+def test_top_k_is_limited_before_the_shuffle(feed):
+    text = plan_text(frequency.busiest_stops(frequency.stop_frequency(feed, DateRange.of(DATE)), 10))
+    assert "WindowGroupLimit" in text
+    partial = text.index("row_number(), 10, Partial")
+    final = text.index("row_number(), 10, Final")
+    # the plan prints top-down, so the partial limit sits below (after) the final one
+    assert partial > final
