@@ -15,8 +15,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from transitlens.llm.chunks import WHITE, ChunkCache
 from transitlens.llm.worker import kept, rows_by_size
@@ -121,45 +122,59 @@ class MergeReplay:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], ranks: str, pattern: str, text_column: str,
+             ids_column: str) -> Iterator[pa.RecordBatch]:
+    cache = kept(("byte_bpe", ranks, pattern), lambda: ChunkCache(
+        MergeReplay(read_ranks(ranks), pattern).encode, 400_000))
+    for batch in rows_by_size(batches, text_column, 12 << 20):
+        texts = [x or "" for x in batch.column(text_column).to_pylist()]
+        found = [b"".join(x) for x in cache.values(texts)]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        others = [c for c in batch.schema.names if c != text_column]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, others), ids], names=[*others, ids_column])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], ranks: str, ids_column: str,
+             bytes_column: str) -> Iterator[pa.RecordBatch]:
+    def vocabulary() -> list[bytes]:
+        known = read_ranks(ranks)
+        return sorted(known, key=known.get)
+
+    words = kept(("byte_bpe_words", ranks), vocabulary)
+    for batch in batches:
+        # rows by the number of ids before them, so that a slice has about a million
+        before = pa.compute.cumulative_sum(batch.column(ids_column).value_lengths().fill_null(0)).to_numpy()
+        cuts = np.r_[0, np.flatnonzero(np.diff(before >> 20)) + 1, len(before)].tolist()
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            part = batch.slice(start, end - start)
+            ids = part.column(ids_column)
+            flat = ids.flatten().to_pylist()
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
+            texts = [b"".join(map(words.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             names=[*part.schema.names, bytes_column])
+
+
 def encode(docs: DataFrame, ranks: str, text_column: str = "text", ids_column: str = "ids",
-           pattern: str = SPLIT) -> DataFrame:
-    """Adds ``ids``, the tokens of the whole text; all other columns but the text stay.
+           decoded_column: str | None = None, pattern: str = SPLIT) -> DataFrame:
+    """Replaces the text by ``ids``, the tokens of the whole text; all other columns stay.
 
-    ``ranks`` is the path of a .tiktoken file.  Null and empty texts have no ids.
+    ``ranks`` is the path of a .tiktoken file.  Null and empty texts have no ids.  With a
+    ``decoded_column`` the ids are decoded again in the same pass, for a round trip.
     """
-    others = [c for c in docs.columns if c != text_column]
-    schema = docs.select(*others).schema.add(ids_column, ArrayType(IntegerType()))
+    schema = docs.drop(text_column).schema.add(ids_column, ArrayType(IntegerType()))
+    if decoded_column:
+        schema = schema.add(decoded_column, BinaryType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = kept(("byte_bpe", ranks, pattern), lambda: ChunkCache(
-            MergeReplay(read_ranks(ranks), pattern).encode, 400_000))
-        for batch in rows_by_size(batches, text_column, 12 << 20):
-            found = [b"".join(x) for x in cache.values([x or "" for x in batch.column(text_column).to_pylist()])]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), ids],
-                                             names=[*others, ids_column])
+        found = _encoded(batches, ranks, pattern, text_column, ids_column)
+        return _decoded(found, ranks, ids_column, decoded_column) if decoded_column else found
 
     return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, ranks: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
     """Adds ``decoded``, the bytes that the ids stand for; no ids give no bytes."""
-    schema = docs.select("*").schema.add(bytes_column, "binary")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def vocabulary() -> list[bytes]:
-            known = read_ranks(ranks)
-            return sorted(known, key=known.get)
-
-        words = kept(("byte_bpe_words", ranks), vocabulary)
-        for batch in batches:
-            ids = batch.column(ids_column)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
-            texts = [b"".join(map(words.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, bytes_column])
-
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lambda batches: _decoded(batches, ranks, ids_column, bytes_column),
+                           docs.select("*").schema.add(bytes_column, BinaryType()))

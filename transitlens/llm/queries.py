@@ -48,8 +48,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's byte-level tokens, and digest of the decoded text."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.encode(docs, ranks, decoded_column="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

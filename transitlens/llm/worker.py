@@ -7,6 +7,7 @@ import types
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute
 
 
 def kept(key: tuple, make: Callable[[], object]) -> object:
