@@ -33,9 +33,9 @@ class Window:
 
 
 def hour_label(seconds: int) -> str:
-    """``H:MM`` for a bound; hours above 24 are shown minus 24 (26:00 is '2:00')."""
+    """``H:MM`` for a bound; times past 24:00 are shown minus 24 hours (24:30 is '0:30')."""
     hours, minutes = seconds // 3600, (seconds % 3600) // 60
-    if hours > 24:
+    if seconds > 24 * 3600:
         hours -= 24
     return f"{hours}:{minutes:02d}"
 

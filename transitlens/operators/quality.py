@@ -126,7 +126,7 @@ def unserved_stops(feed: Feed, date) -> DataFrame:
     running = trips_on_date(feed, days).select("feed_id", "trip_id").distinct()
     served = (feed.stop_times.select("feed_id", "trip_id", "stop_id")
               .join(running, ["feed_id", "trip_id"], "left_semi")
-              .select("feed_id", "stop_id"))
+              .select("feed_id", "stop_id").distinct())
     boarding = canonical_stops(feed.stops, boarding_only=True)
     return (boarding.join(served, ["feed_id", "stop_id"], "left_anti")
             .select("feed_id", F.lit(days.first).alias("service_date"), "stop_id", "stop_name"))

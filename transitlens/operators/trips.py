@@ -52,7 +52,15 @@ def mode_trips(feed: Feed, days: DateRange,
 
 
 def bus_trips(feed: Feed, days: DateRange) -> DataFrame:
-    return mode_trips(feed, days, BUS_ROUTE_TYPES)
+    """Running bus trips, one row per distinct trips row and distinct matching routes row.
+
+    Rows that differ only in columns not shown here stay apart.
+    """
+    running = feed.trips.distinct().join(active_services(feed, days), ["feed_id", "service_id"])
+    routes = feed.routes.filter(F.col("route_type").isin(*BUS_ROUTE_TYPES)).distinct()
+    return running.join(routes.select("feed_id", "route_id", "route_short_name", "route_type"), ["feed_id", "route_id"]) \
+        .select("feed_id", "service_date", "trip_id", "route_id", "route_short_name",
+                "route_type", "service_id", "direction_id", "shape_id")
 
 
 def canonical_routes(routes: DataFrame) -> DataFrame:

@@ -59,9 +59,7 @@ def windowed_visits(stop_times: DataFrame, trips: DataFrame,
     """
     windows = window_table(cutoffs)
     keep = ["feed_id", "service_date", "trip_id", *trip_columns]
-    # The running trips are the hash side; stop_times stream through partitioned by
-    # trip and are never collected, whatever the runtime sizes look like.
-    running = trips.select(*keep).distinct().hint("shuffle_hash")
+    running = trips.select(*keep).distinct()
     visits = stop_times.join(running, ["feed_id", "trip_id"])
     if distinct_rows:
         visits = visits.select(*STOP_TIME_COLUMNS, "service_date", *trip_columns).distinct()

@@ -52,7 +52,7 @@ STOP_FREQUENCY_SQL = stop_frequency_sql(DATE, DATE, "3, 700", DAY_WINDOW, True)
 STOP_FREQUENCY_ALL_MODES_SQL = stop_frequency_sql(DATE, DATE, None, DAY_WINDOW, True)
 STOP_FREQUENCY_WINDOWS_SQL = stop_frequency_sql(DATE, DATE, "3, 700", PEAK_WINDOWS, False,
                                                 with_idx=True)
-STOP_FREQUENCY_WINDOW_LINES_SQL = stop_frequency_sql(DATE, DATE, "3, 700", PEAK_WINDOWS, False,
+STOP_FREQUENCY_WINDOW_LINES_SQL = stop_frequency_sql(DATE, DATE, "3, 700", DAY_WINDOW, True,
                                                      scope="window", with_idx=True)
 STOP_FREQUENCY_HOURLY_SQL = stop_frequency_sql(DATE, DATE, "3, 700", HOUR_WINDOWS, True,
                                                with_idx=True)

@@ -8,7 +8,6 @@ table becomes an empty DataFrame.  Ids stay text so leading zeros survive.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,36 +112,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-# Tables large enough that their rows should be spread over all cores, by key.
-SPREAD_KEYS = {"stop_times": ["feed_id", "trip_id"], "shapes": ["feed_id", "shape_id"],
-               "trips": ["feed_id", "trip_id"]}
+# A feed without one of these is no feed; the others may be absent.
+REQUIRED = ("stops", "routes", "trips", "stop_times")
 
 
-def spread(df: DataFrame, name: str) -> DataFrame:
-    """Hash-partitions a big table by its key when its source is in fewer pieces than cores.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``{folder}/{name}.parquet`` (a file or a folder) as a typed table.
 
-    A source stored as a few large row groups would otherwise be parsed,
-    joined and pre-aggregated by a few tasks; a source already in many
-    pieces (the normal case for large data) is left as it is.
+    An absent optional table is empty; an absent required one is an error.
     """
-    keys = SPREAD_KEYS.get(name)
-    if not keys:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # The row count observed here also keeps later filters above the exchange, so
-    # parsing and filtering run on the spread rows rather than in the few scan tasks.
-    return (df.repartition(cores, *keys)
-            .observe(f"{name}_rows_spread_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows")))
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` (a file or a folder) as a typed table."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if not path_exists(spark, path):
+        if name in REQUIRED:
+            raise FileNotFoundError(f"the feed has no table {name}: {path}")
         return empty_table(spark, name)
-    return spread(conform(spark.read.parquet(path), name), name)
+    return conform(spark.read.parquet(path), name)
 
 
 def read_feed(spark: SparkSession, folder: str) -> Feed:
