@@ -137,14 +137,21 @@ def fit(docs: DataFrame, key: Column, text_column: str = "text", label_column: s
         slices: int = SLICES) -> ByteNetwork:
     """A network fitted on at most ``slices`` slices per non-null label.
 
-    ``key`` is a hash of each row that picks the sample; a slice starts at a place that
+    ``key`` is a 64-bit hash of each row that picks the sample, the smallest first; a slice starts at a place that
     depends on it.  Languages count alike, however common they are.  Without any labelled
     text the network knows only ``und``.
     """
     text = F.col(text_column)
     start = F.when(F.length(text) > SLICE_CHARS, F.pmod(key, F.length(text) - SLICE_CHARS)).otherwise(0) + 1
     first = Window.partitionBy("label").orderBy("key", "slice")
-    rows = docs.where(F.col(label_column).isNotNull() & (F.length(text) > 0)) \
+    labelled = docs.where(F.col(label_column).isNotNull() & (F.length(text) > 0))
+    # a common language sends only its smallest keys, about four times the slices it needs
+    least = F.lit(True)
+    for label, count in labelled.groupBy(label_column).count().collect():
+        if count > 4 * slices:
+            bound = int(2 ** 64 * (4 * slices / count)) - 2 ** 63
+            least &= (F.col(label_column) != label) | (key < bound)
+    rows = labelled.where(least) \
         .select(F.col(label_column).alias("label"), key.alias("key"),
                 F.substring(text, start.cast("int"), F.lit(SLICE_CHARS)).alias("slice")) \
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= slices).collect()
