@@ -24,7 +24,7 @@ def feed_validation(spark: SparkSession, folder: str, report_dir: str | None = N
     report = quality.feed_validation(read_feed(spark, folder))
     target = report_dir or run_folder(spark, "feed_validation")
     report.write.mode("overwrite").partitionBy("feed_id").parquet(target)
-    return spark.read.parquet(target).select(*quality.VALIDATION_COLUMNS)
+    return spark.read.schema(report.schema).parquet(target).select(*quality.VALIDATION_COLUMNS)
 
 
 def unserved_stops(spark: SparkSession, folder: str, date=DEFAULT_DATE) -> DataFrame:

@@ -11,6 +11,8 @@ from transitlens.operators import shapes
 from transitlens.operators.frequency import line_stop_counts
 from transitlens.operators.services import DEFAULT_DATE, DateRange
 from transitlens.plans.stops import RANGE_FIRST, RANGE_LAST
+from transitlens.session import run_folder
+from transitlens.sources import layers
 from transitlens.sources.tables import Feed, read_feed
 
 ROUTE_SEGMENT_COLUMNS = ["feed_id", "service_date", "shape_id", "route_id", "route_short_name",
@@ -50,10 +52,16 @@ def snapped_stops(spark: SparkSession, folder: str, date=DEFAULT_DATE) -> DataFr
     return seg.snapped_stops(read_feed(spark, folder), DateRange.of(date))
 
 
-def route_segments(spark: SparkSession, folder: str, date=DEFAULT_DATE) -> DataFrame:
-    """Stop-to-stop segments of the bus shapes running on ``date``."""
-    return seg.route_segments(read_feed(spark, folder), DateRange.of(date)).select(
-        *ROUTE_SEGMENT_COLUMNS)
+def route_segments(spark: SparkSession, folder: str, date=DEFAULT_DATE,
+                   target: str | None = None) -> DataFrame:
+    """Stop-to-stop segments of the bus shapes running on ``date``.
+
+    Also written as a line layer below ``target``, by default a new folder in the shared folder.
+    """
+    segments = seg.route_segments(read_feed(spark, folder), DateRange.of(date))
+    fields = layers.SEGMENT_LAYER_FIELDS | {"route_id": "route_id", "start_measure": "start_frac"}
+    return layers.keep_layer(segments.select(*ROUTE_SEGMENT_COLUMNS), fields,
+                             target or run_folder(spark, "route_segments"), layers.SEGMENT_ORDER)
 
 
 def with_route_type(feed: Feed, segments: DataFrame) -> DataFrame:
@@ -81,10 +89,14 @@ def segment_frequency(spark: SparkSession, folder: str, date=DEFAULT_DATE,
 
 
 def all_lines_segment_frequency(spark: SparkSession, folder: str, date=DEFAULT_DATE,
-                                cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
-    """Per-line segment frequency plus one all-lines total per segment and window."""
+                                cutoffs=DEFAULT_CUTOFFS, target: str | None = None) -> DataFrame:
+    """Per-line segment frequency plus one all-lines total per segment and window.
+
+    Also written as a line layer below ``target``, by default a new folder in the shared folder.
+    """
     per_line, totals, _ = seg.line_frequency(read_feed(spark, folder), DateRange.of(date), cutoffs)
-    return seg.with_all_lines(per_line, totals)
+    return layers.keep_layer(seg.with_all_lines(per_line, totals), layers.LINE_LAYER_FIELDS,
+                             target or run_folder(spark, "segment_frequency"), layers.LINE_ORDER)
 
 
 def segment_frequency_all_modes(spark: SparkSession, folder: str, date=DEFAULT_DATE,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlens.functions.windows import DEFAULT_CUTOFFS
 from transitlens.operators import frequency
 from transitlens.operators.services import DEFAULT_DATE, DateRange
+from transitlens.session import run_folder
+from transitlens.sources import layers
 from transitlens.sources.tables import read_feed
 
 STOP_COLUMNS = ["feed_id", "service_date", "stop_id", "window", "lines", "ntrips", "headway",
@@ -28,10 +30,14 @@ HOLIDAY = "2023-12-25"
 
 
 def stop_frequency(spark: SparkSession, folder: str, date=DEFAULT_DATE,
-                   cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
-    """Bus stop frequency on one date: trips, lines, headway and vehicles per hour per window."""
-    feed = read_feed(spark, folder)
-    return frequency.stop_frequency(feed, DateRange.of(date), cutoffs).select(*STOP_COLUMNS)
+                   cutoffs=DEFAULT_CUTOFFS, target: str | None = None) -> DataFrame:
+    """Bus stop frequency on one date: trips, lines, headway and vehicles per hour per window.
+
+    Also written as a point layer below ``target``, by default a new folder in the shared folder.
+    """
+    freq = frequency.stop_frequency(read_feed(spark, folder), DateRange.of(date), cutoffs)
+    return layers.keep_layer(freq.select(*STOP_COLUMNS), layers.STOP_LAYER_FIELDS,
+                             target or run_folder(spark, "stop_frequency"))
 
 
 def stop_frequency_all_modes(spark: SparkSession, folder: str, date=DEFAULT_DATE,

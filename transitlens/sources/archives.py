@@ -2,8 +2,8 @@
 
 Archives are listed with Spark's ``binaryFile`` source reading paths and
 modification times only.  A first pass lists the CSV members of every archive;
-members are then spread over the cluster and each is read in its own task, so
-one large archive does not load in a single task.  Files are opened through
+members not yet in the delivery table are then spread over the cluster and read
+one at a time, so one large archive does not load in a single task.  Files are opened through
 ``pyarrow.fs``, which resolves local and remote file systems from the path.
 The result has the layout of the delivery table the landing job reads.
 """
@@ -26,8 +26,9 @@ from pyspark import cloudpickle
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBER_SCHEMA = "path string, archive string, member string, received_at timestamp, size bigint"
-CONTENT_SCHEMA = MEMBER_SCHEMA + ", content string"
+MEMBER_SCHEMA = "path string, member string, received_at timestamp"
+CONTENT_SCHEMA = ("delivery_id bigint, feed_id string, archive string, member string, "
+                  "received_at timestamp, content string")
 
 
 def _open(path: str):
@@ -41,30 +42,20 @@ def _open(path: str):
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for rec in batch.itertuples(index=False):
             with _open(rec.path) as handle, zipfile.ZipFile(handle) as archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not info.filename.lower().endswith(".txt"):
-                        continue
-                    rows.append({"path": rec.path, "archive": rec.path.rsplit("/", 1)[-1],
-                                 "member": info.filename.rsplit("/", 1)[-1],
-                                 "received_at": rec.modificationTime, "size": info.file_size})
-        yield pd.DataFrame(rows, columns=["path", "archive", "member", "received_at", "size"])
+                names = [i.filename for i in archive.infolist()
+                         if not i.is_dir() and i.filename.lower().endswith(".txt")]
+            yield pd.DataFrame({"path": rec.path, "member": names, "received_at": rec.modificationTime})
 
 
 def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = []
-        for rec in batch.itertuples(index=False):
-            with _open(rec.path) as handle, zipfile.ZipFile(handle) as archive:
-                name = next(i.filename for i in archive.infolist()
-                            if i.filename.rsplit("/", 1)[-1] == rec.member)
-                with archive.open(name) as member:
-                    texts.append(io.TextIOWrapper(member, encoding="utf-8", newline="").read())
-        out = batch.copy()
-        out["content"] = texts
-        yield out
+        for at, rec in enumerate(batch.itertuples(index=False)):
+            with _open(rec.path) as handle, zipfile.ZipFile(handle) as archive, \
+                    archive.open(rec.member) as member:
+                text = io.TextIOWrapper(member, encoding="utf-8", newline="").read()
+            yield batch.iloc[at:at + 1].drop(columns="path").assign(content=text)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,31 +67,37 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
             .select("path", "modificationTime"))
 
 
-def read_archives(spark: SparkSession, folder: str, spread: int | None = None) -> DataFrame:
-    """One row per CSV member of every archive: feed, archive, member, arrival time and text.
+def list_members(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV member of every archive, without its text.
 
-    ``feed_id`` is the archive name before its first underscore; ``delivery_id``
-    is a stable hash of archive and member.
+    ``feed_id`` is the archive's folder below ``folder`` and its name before the first
+    underscore, so ``berlin/gtfs.zip`` is the feed ``berlin/gtfs``.  ``delivery_id`` is a
+    hash of the archive's path and modification time and of the member's path in it: a
+    replaced archive is a new delivery of the same feed.
     """
-    members = list_archives(spark, folder).mapInPandas(_members, MEMBER_SCHEMA)
-    parts = spread or spark.sparkContext.defaultParallelism
-    contents = (members.repartition(parts, "path", "member")
-                .mapInPandas(_contents, CONTENT_SCHEMA))
-    return contents.select(
-        F.xxhash64("archive", "member").alias("delivery_id"),
-        F.regexp_extract("archive", r"^([^_]+)_", 1).alias("feed_id"),
-        "archive", "member", "received_at", "content")
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    base = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    path = F.col("path")
+    inside = F.when(path.startswith(f"{base}/"), path.substr(F.lit(len(base) + 2), F.length(path))).otherwise(path)
+    return list_archives(spark, folder).mapInPandas(_members, MEMBER_SCHEMA).select(
+        F.xxhash64("path", "received_at", "member").alias("delivery_id"),
+        F.regexp_extract(inside, r"(?i)^((?:.*/)?[^/][^/_]*)(?:_[^/]*)?\.zip$", 1).alias("feed_id"),
+        F.substring_index("path", "/", -1).alias("archive"), "member", "received_at", "path")
+
+
+def read_members(members: DataFrame, spread: int | None = None) -> DataFrame:
+    """Adds the text of each member from ``list_members``."""
+    parts = spread or members.sparkSession.sparkContext.defaultParallelism
+    return members.repartition(parts, "delivery_id").mapInPandas(_contents, CONTENT_SCHEMA)
 
 
 def ingest_archives(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Appends members of archives not seen before to the delivery table at ``target``.
+    """Appends deliveries not seen before to the delivery table at ``target``.
 
-    An archive member already present (same archive and member) is skipped, so
-    running again over the same folder adds nothing.  Returns the table.
+    Running again over the same folder reads no text and adds nothing.  Returns the table.
     """
-    incoming = read_archives(spark, folder)
+    members = list_members(spark, folder)
     if path_exists(spark, target):
-        seen = spark.read.parquet(target).select("archive", "member")
-        incoming = incoming.join(seen, ["archive", "member"], "left_anti")
-    incoming.write.mode("append").parquet(target)
+        members = members.join(spark.read.parquet(target).select("delivery_id"), "delivery_id", "left_anti")
+    read_members(members).write.mode("append").parquet(target)
     return spark.read.parquet(target)

@@ -19,9 +19,12 @@ from pyspark.sql import types as T
 
 from transitlens.sources import csv_text
 from transitlens.sources.tables import (FEED_TABLES, REQUIRED_COLUMNS, TABLE_COLUMNS, Feed,
-                                        feed_from_frames, path_exists)
+                                        conform, delete_folder, empty_table,
+                                        feed_from_frames, path_exists, table_schema)
 
 VERSION_KEYS = ["feed_id", "member"]
+# the log of landed versions, beside the landed tables
+VERSIONS = "_versions"
 
 
 def member_table(member: Column) -> Column:
@@ -189,7 +192,7 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     and member with its landed and rejected record counts.
     """
     spark = feed_files.sparkSession
-    log_path = f"{target}/_versions"
+    log_path = f"{target}/{VERSIONS}"
     log = _read_if_present(spark, log_path)
     versions = current_versions(feed_files)
     fresh = newer_than_landed(versions, log)
@@ -199,13 +202,15 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     split_records(files, parts).write.mode("overwrite").parquet(staging)
     records = spark.read.parquet(staging)
     for table in FEED_TABLES:
-        (typed_rows(records, table, with_delivery=True).write.mode("overwrite")
+        (typed_rows(records, table, with_delivery=True).hint("rebalance", F.col("feed_id"))
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed_id").parquet(f"{target}/{table}"))
     (rejected_lines(records).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_id", "member").parquet(f"{target}/_rejected"))
     landing_summary(fresh, records).write.mode("append").parquet(log_path)
+    delete_folder(spark, staging)
     landed = spark.read.parquet(log_path)
     latest = current_of(landed)
     return latest.select(*LOG_COLUMNS)
@@ -226,9 +231,7 @@ def read_landed(spark, target: str) -> Feed:
     feed and member in the ``_versions`` log, so a version that landed no row
     still hides the rows of the version it replaced.
     """
-    from transitlens.sources.tables import conform, empty_table
-
-    log = _read_if_present(spark, f"{target}/_versions")
+    log = _read_if_present(spark, f"{target}/{VERSIONS}")
 
     def load(table: str) -> DataFrame:
         path = f"{target}/{table}"
@@ -237,7 +240,9 @@ def read_landed(spark, target: str) -> Feed:
         current = (current_of(log)
                    .filter(member_table(F.col("member")) == table)
                    .select("feed_id", "delivery_id"))
-        rows = spark.read.parquet(path).join(current, ["feed_id", "delivery_id"], "left_semi")
+        # with the types given, a feed id like 007 is not read as a number
+        schema = table_schema(table).add("delivery_id", T.LongType())
+        rows = spark.read.schema(schema).parquet(path).join(current, ["feed_id", "delivery_id"], "left_semi")
         return conform(rows, table)
 
     return Feed(load)

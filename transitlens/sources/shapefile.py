@@ -5,8 +5,8 @@ of geometries, a ``.shx`` index of record offsets, a dBase III ``.dbf``
 attribute table (field names of at most 10 characters), a ``.prj`` with the
 coordinate system and a ``.cpg`` naming the text encoding.  Each Spark task
 writes one set per feed and date present in its partition, named after the
-partition number, so a retried task rewrites its own files and a very large
-layer is spread over many tasks instead of one.
+partition number, so a retried task rewrites its own files.  A text longer than
+an attribute can hold goes on in further attributes (``BusNum``, ``BusNum_2``, ...).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import struct
 import sys
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 
@@ -32,6 +33,8 @@ WGS84_PRJ = ('GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",SPHEROID["WGS_1984",63781
              '298.257223563]],PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]]')
 
 TEXT_WIDTH = 254
+# offsets in a set's files are signed 32-bit numbers; half of that leaves room for every file
+SET_BYTES = 1 << 30
 
 
 def _header(shape_type: int, length_words: int, bbox: Sequence[float]) -> bytes:
@@ -64,26 +67,49 @@ def _dbf_value(value, kind: str, width: int, decimals: int) -> bytes:
     if value is None or (isinstance(value, float) and value != value):
         return b" " * width
     if kind == "C":
-        raw = str(value).encode("utf-8")
-        if len(raw) > width:
-            raw = raw[:width]
-            while raw:
-                try:
-                    raw.decode("utf-8")
-                    break
-                except UnicodeDecodeError:
-                    raw = raw[:-1]
-        return raw.ljust(width, b" ")
+        return value.ljust(width, b" ")
     if kind == "D":
         return value.strftime("%Y%m%d").encode("ascii")
     text = f"{value:.{decimals}f}" if decimals else str(int(value))
-    return text.rjust(width, " ").encode("ascii")[:width]
+    if len(text) > width:
+        text = f"{value:.15e}"
+    return text.rjust(width, " ").encode("ascii")
+
+
+def text_pieces(value) -> list[bytes]:
+    """A text in pieces of at most ``TEXT_WIDTH`` bytes, cut between characters and before blanks."""
+    raw, pieces = b"" if value is None else str(value).encode("utf-8"), []
+    while len(raw) > TEXT_WIDTH:
+        end = TEXT_WIDTH
+        # a piece must not end in a blank, which readers drop, or inside a character
+        while end > 1 and (raw[end] & 0xC0 == 0x80 or raw[end - 1] == 0x20):
+            end -= 1
+        pieces.append(raw[:end])
+        raw = raw[end:]
+    return [*pieces, raw]
+
+
+def spread_texts(fields: Sequence[tuple[str, str]], records: Sequence[Sequence]) -> tuple[list, list]:
+    """Attributes and records with as many attributes per text as its longest value needs."""
+    wide, columns = [], []
+    for at, (name, dtype) in enumerate(fields):
+        values = [row[at] for row in records]
+        if field_spec(dtype)[0] != "C":
+            wide.append((name, dtype))
+            columns.append(values)
+            continue
+        pieces = [text_pieces(v) for v in values]
+        for part in range(max(map(len, pieces), default=1)):
+            suffix = f"_{part + 1}" if part else ""
+            wide.append((name[:10 - len(suffix)] + suffix, dtype))
+            columns.append([p[part] if part < len(p) else None for p in pieces])
+    return wide, list(zip(*columns, strict=True))
 
 
 def field_spec(dtype: str) -> tuple[str, int, int]:
     """dBase kind, width and decimals for a Spark simple type name."""
     if dtype in ("bigint", "int", "smallint", "tinyint"):
-        return "N", 18, 0
+        return "N", 20, 0
     if dtype in ("double", "float"):
         return "N", 24, 12
     if dtype == "date":
@@ -91,15 +117,15 @@ def field_spec(dtype: str) -> tuple[str, int, int]:
     return "C", TEXT_WIDTH, 0
 
 
-def write_set(stem: str, shape_type: int, geometries: Sequence[Sequence[tuple[float, float]]],
+def write_set(stem: str, shape_type: int, contents: Sequence[bytes],
               fields: Sequence[tuple[str, str]], records: Sequence[Sequence]) -> None:
-    """Writes ``stem``.shp/.shx/.dbf/.prj/.cpg for the given geometries and attribute rows."""
+    """Writes ``stem``.shp/.shx/.dbf/.prj/.cpg for the given encoded geometries and attribute rows."""
+    fields, records = spread_texts(fields, records)
     names = [n for n, _ in fields]
     if any(len(n) > 10 for n in names) or len(set(names)) != len(names):
         raise ValueError(f"attribute names must be unique and at most 10 characters: {names}")
-    contents = [_content(shape_type, g) for g in geometries]
-    all_points = [p for g in geometries for p in g] or [(0.0, 0.0)]
-    bbox = _bbox(all_points)
+    corners = [struct.unpack_from("<2d" if shape_type == POINT else "<4d", c, 4) for c in contents if len(c) > 4]
+    bbox = _bbox([c[i:i + 2] for c in corners for i in range(0, len(c), 2)] or [(0.0, 0.0)])
     shp_len = 50 + sum(4 + len(c) // 2 for c in contents)
     with open(f"{stem}.shp", "wb") as shp, open(f"{stem}.shx", "wb") as shx:
         shp.write(_header(shape_type, shp_len, bbox))
@@ -111,6 +137,8 @@ def write_set(stem: str, shape_type: int, geometries: Sequence[Sequence[tuple[fl
             offset += 4 + len(c) // 2
     specs = [field_spec(t) for _, t in fields]
     record_len = 1 + sum(w for _, w, _ in specs)
+    if record_len > 65535 or len(fields) > 255:
+        raise ValueError(f"texts too long for an attribute table: {len(fields)} attributes, {record_len} bytes a row")
     today = dt.date.today()
     with open(f"{stem}.dbf", "wb") as dbf:
         dbf.write(struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day,
@@ -198,15 +226,15 @@ def partition_writer(target: str, shape_type: int, fields: Sequence[tuple[str, s
 
         part = TaskContext.get().partitionId()
         names = [n for n, _ in fields]
-        current, geoms, rows, written = None, [], [], []
+        current, geoms, rows, written, held = None, [], [], [], 0
 
         def flush():
             if current is None:
                 return
             feed, day = current
-            folder = os.path.join(target, f"feed_id={feed}", f"service_date={day}")
+            folder = os.path.join(target, f"feed_id={quote(feed, safe=' ')}", f"service_date={day}")
             os.makedirs(folder, exist_ok=True)
-            stem = os.path.join(folder, f"part-{part:05d}")
+            stem = os.path.join(folder, f"part-{part:05d}-{len(written)}")
             write_set(stem, shape_type, geoms, fields, rows)
             written.append({"feed_id": feed, "service_date": day, "path": stem + ".shp",
                             "records": len(rows)})
@@ -215,11 +243,12 @@ def partition_writer(target: str, shape_type: int, fields: Sequence[tuple[str, s
             for rec in batch.itertuples(index=False):
                 row = rec._asdict()
                 key = (row["feed_id"], row["service_date"])
-                if key != current:
+                if key != current or held > SET_BYTES:
                     flush()
-                    current, geoms, rows = key, [], []
-                geoms.append(points(row[geometry]))
+                    current, geoms, rows, held = key, [], [], 0
+                geoms.append(_content(shape_type, points(row[geometry])))
                 rows.append([row[n] for n in names])
+                held += len(geoms[-1]) + TEXT_WIDTH * len(names)
         flush()
         yield pd.DataFrame(written, columns=["feed_id", "service_date", "path", "records"])
 

@@ -129,8 +129,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), name)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling job made itself in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """The feeds stored below ``folder`` as ``{folder}/{table}.parquet``."""
+    """The feeds below ``folder``: ``{table}.parquet`` files, or tables landed from deliveries."""
+    from transitlens.sources.landing import VERSIONS, read_landed
+
+    if path_exists(spark, f"{folder.rstrip('/')}/{VERSIONS}"):
+        return read_landed(spark, folder.rstrip("/"))
     return Feed(lambda name: read_table(spark, folder, name))
 
 
