@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm import language, packing, pii, simhash, toxicity
+from transitlens.llm.names import unused
 from transitlens.llm.queries import training_rows
 from transitlens.session import reusable, shared_dir
 
@@ -26,15 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents with a toxicity below ``TOXIC``, learned from the labels table."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     lexicon = toxicity.fit(docs, labels, training_rows())
-    return toxicity.add_scores(docs, lexicon, score_column="toxicity_score") \
-        .where(F.col("toxicity_score") < TOXIC).drop("toxicity_score")
+    score, = unused(docs, "toxicity")
+    return toxicity.add_scores(docs, lexicon, score_column=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that are in a language: with letters, and recognised as one of those labelled."""
     network = language.fit(docs.where(training_rows()), F.xxhash64("doc_id"))
-    return language.predict(docs, network) \
-        .where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE)).select(*docs.columns)
+    label, score = unused(docs, "language", "language_score")
+    return language.predict(docs, network, label_column=label, score_column=score) \
+        .where((F.col(label) != language.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE)).drop(label, score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +46,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces personal data in every text by its kind, such as <email>."""
-    found = pii.find(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, pii.redact(F.col("text"), F.col("spans")))
+    rules, spans = unused(docs, "rule_spans", "spans")
+    found = pii.find(docs, rule_column=rules, span_column=spans)
+    return found.withColumn("text", F.when(F.size(spans) > 0, pii.redact(F.col("text"), F.col(spans)))
                             .otherwise(F.col("text"))) \
         .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

@@ -209,6 +209,38 @@ def test_personal_data_by_rules_and_contexts(spark):
     assert next(r["clean"] for r in rows if r["doc_id"] == 11) == "<email> 10.0.0.300 <ip> 😀 <card>"
 
 
+def test_columns_with_clashing_names_do_no_harm(spark):
+    """Extra columns named like results are replaced, those named like working columns stay."""
+    from transitlens.llm.names import unused
+
+    base = spark.createDataFrame([(1, "write to a@b.co"), (2, None), (3, "write to a@b.co")], "doc_id long, text string")
+
+    def clashing(*names):
+        return base.select("*", *(F.lit("own").alias(n) for n in names))
+
+    assert unused(clashing("rank", "rank_"), "rank", "place", "place") == ["rank__", "place", "place_"]
+    found = pii.find(clashing("text_key", "learned", "spans", "rule_spans", "key", "value")).collect()
+    assert sorted((r["doc_id"], len(r["spans"]), r["text_key"], r["learned"], r["key"]) for r in found) == [
+        (1, 1, "own", "own", "own"), (2, 0, "own", "own", "own"), (3, 1, "own", "own", "own")]
+    kept = simhash.drop_near_duplicates(clashing("row_key", "fingerprint", "first", "count"))
+    assert sorted((r["doc_id"], r["row_key"], r["fingerprint"], r["count"]) for r in kept.collect()) == [
+        (1, "own", "own", "own"), (2, "own", "own", "own")]
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(clashing("ids", "decoded", "words"), ranks, decoded_column="decoded").collect()
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in encoded} == {1: b"write to a@b.co", 2: b"", 3: b"write to a@b.co"}
+    counted = token_counts.count_tokens(clashing("n_tokens"), tokenizer("word_bpe_49k.json")).collect()
+    assert all((r["n_tokens"] == 0) == (r["text"] is None) for r in counted)
+    lexicon = toxicity.learn([], [])
+    assert all(r["toxicity"] < 0.05 for r in toxicity.add_scores(clashing("toxicity"), lexicon).collect())
+    languages = language.predict(clashing("lang_pred", "score"), language.ByteNetwork(["a"])).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in languages} == {1: "a", 2: "und", 3: "a"}
+    names = ["share", "first_rank", "rank", "places", "place", "offset"]
+    packed = packing.pack(clashing(*names).withColumn("length", F.lit(5).cast("long")), ["doc_id"]).collect()
+    assert sorted(r["offset"] for r in packed) == [0, 5, 10] and all(r["rank"] == r["place"] == "own" for r in packed)
+    pages = clashing("page_host", "page_slots", "url", "host").withColumn("html", F.lit("<p>x</p>"))
+    assert {(r["text"], r["page_host"], r["page_slots"]) for r in html_text.extract(pages).collect()} == {("x", "own", "own")}
+
+
 def test_training_rows_hold_out_a_quarter(docs):
     from transitlens.llm.queries import training_rows
 

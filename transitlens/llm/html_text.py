@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from transitlens.llm.names import unused
 from transitlens.llm.worker import rows_by_size
 from transitlens.session import reusable
 
@@ -169,20 +170,26 @@ def host_furniture(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 
 def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """Replaces the html by the article's text; all other columns stay.  Null or no article: empty."""
+    """Replaces the html by the article's text; all other columns stay.  Null or no article: empty.
+
+    A column that already has the name of the result is replaced.
+    """
+    if text_column != html_column:
+        pages = pages.drop(text_column)
+    own_host, own_slots = unused(pages, "page_host", "page_slots")
     host = F.coalesce(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     known = reusable(host_furniture(pages.select(host.alias("host"), html_column), html_column))
     small = known.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS
     others = [c for c in pages.columns if c != html_column]
-    joined = pages.withColumn("page_host", host).join(
-        (F.broadcast(known) if small else known).withColumnsRenamed({"host": "page_host", "slots": "page_slots"}),
-        "page_host", "left").select(*others, html_column, "page_slots")
+    joined = pages.withColumn(own_host, host).join(
+        (F.broadcast(known) if small else known).withColumnsRenamed({"host": own_host, "slots": own_slots}),
+        own_host, "left").select(*others, html_column, own_slots)
     schema = pages.select(*others).schema.add(text_column, StringType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_by_size(batches, html_column, 8 << 20):
             texts = [main_text(page or "", frozenset(slots or ())) for page, slots in zip(
-                *(batch.column(c).to_pylist() for c in (html_column, "page_slots")), strict=True)]
+                *(batch.column(c).to_pylist() for c in (html_column, own_slots)), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
                                              names=[*others, text_column])
 

@@ -169,12 +169,15 @@ def fit(docs: DataFrame, key: Column, text_column: str = "text", label_column: s
     return network
 
 
-def predict(docs: DataFrame, network: ByteNetwork, text_column: str = "text") -> DataFrame:
+def predict(docs: DataFrame, network: ByteNetwork, text_column: str = "text", label_column: str = "lang_pred",
+            score_column: str = "score") -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the mean probability of that language, to all columns.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0.  Columns that already have
+    the name of a result are replaced.
     """
-    schema = docs.select("*").schema.add("lang_pred", StringType()).add("score", DoubleType())
+    docs = docs.drop(label_column, score_column)
+    schema = docs.select("*").schema.add(label_column, StringType()).add(score_column, DoubleType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_by_size(batches, text_column, 1 << 17):
@@ -190,9 +193,9 @@ def predict(docs: DataFrame, network: ByteNetwork, text_column: str = "text") ->
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([network.labels[i] for i in best], pa.string()),
                  pa.array(np.minimum(means[np.arange(len(best)), best], 1.0))],
-                names=[*batch.schema.names, "lang_pred", "score"])
+                names=[*batch.schema.names, label_column, score_column])
 
     has_letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
     return docs.mapInArrow(run, schema) \
-        .withColumn("lang_pred", F.when(has_letter, F.col("lang_pred")).otherwise(UNKNOWN)) \
-        .withColumn("score", F.when(has_letter, F.col("score")).otherwise(0.0))
+        .withColumn(label_column, F.when(has_letter, F.col(label_column)).otherwise(UNKNOWN)) \
+        .withColumn(score_column, F.when(has_letter, F.col(score_column)).otherwise(0.0))

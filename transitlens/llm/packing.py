@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.chunks import ChunkCache
+from transitlens.llm.names import unused
 from transitlens.llm.worker import kept, rows_by_size
 from transitlens.session import reusable
 
@@ -108,30 +109,32 @@ def pack(pieces: DataFrame, order: list[str], size: int = SEQUENCE) -> DataFrame
 
     Pieces of a sequence follow one another without gaps from offset 0.  ``order`` names
     columns that fix the ranks of pieces of equal length; ties may take either place.
-    An empty table stays empty.  ``pieces`` is read twice, so pass a stored table.
+    An empty table stays empty.  ``pieces`` is read twice, so pass a stored table.  Columns
+    that already have the name of a result are replaced.
     """
     spark = pieces.sparkSession
+    share, first_rank, rank, places, place = unused(pieces, "share", "first_rank", "rank", "places", "place")
     # pieces of one length are ranked in as many shares, so that no task holds a common length
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shares = pieces.withColumn("share", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
-    counts = shares.groupBy("length", "share").count()
-    before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = reusable(counts.withColumn("first_rank", F.coalesce(F.sum("count").over(before), F.lit(0))))
+    shares = pieces.withColumn(share, F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    counts = shares.groupBy("length", share).count()
+    before = Window.partitionBy("length").orderBy(share).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = reusable(counts.withColumn(first_rank, F.coalesce(F.sum("count").over(before), F.lit(0))))
     histogram = {r["length"]: r["n"] for r in
                  firsts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     placed = spark.createDataFrame(
         place_lengths(histogram, size) or [(0, 0, 0, 0, 0)],
         "length long, place_rank long, place_count long, place_sequence long, place_offset long")
-    within = Window.partitionBy("length", "share").orderBy(*order)
-    ranked = shares.withColumn("rank", F.row_number().over(within) - 1) \
-        .join(firsts.drop("count"), ["length", "share"]) \
-        .withColumn("rank", F.col("rank") + F.col("first_rank"))
+    within = Window.partitionBy("length", share).orderBy(*order)
+    ranked = shares.withColumn(rank, F.row_number().over(within) - 1) \
+        .join(firsts.drop("count"), ["length", share]) \
+        .withColumn(rank, F.col(rank) + F.col(first_rank))
     spans = placed.groupBy("length").agg(F.sort_array(F.collect_list(F.struct(
-        "place_rank", "place_count", "place_sequence", "place_offset"))).alias("places"))
+        "place_rank", "place_count", "place_sequence", "place_offset"))).alias(places))
     # the broadcast table has a row per length, however large the data is
     return ranked.join(F.broadcast(spans), "length") \
-        .withColumn("place", F.filter("places", lambda p: (F.col("rank") >= p["place_rank"]) & (
-            F.col("rank") < p["place_rank"] + p["place_count"]))[0]) \
-        .withColumn("sequence_id", F.col("place.place_sequence") + F.col("rank") - F.col("place.place_rank")) \
-        .withColumn("offset", F.col("place.place_offset")) \
-        .drop("share", "first_rank", "rank", "places", "place")
+        .withColumn(place, F.filter(places, lambda p: (F.col(rank) >= p["place_rank"]) & (
+            F.col(rank) < p["place_rank"] + p["place_count"]))[0]) \
+        .withColumn("sequence_id", F.col(place)["place_sequence"] + F.col(rank) - F.col(place)["place_rank"]) \
+        .withColumn("offset", F.col(place)["place_offset"]) \
+        .drop(share, first_rank, rank, places, place)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm.names import unused
 from transitlens.session import reusable
 
 # The rules.  Groups repeat possessively, which matches the same text without recursion.
@@ -140,21 +141,26 @@ def learned_spans(texts: DataFrame) -> DataFrame:
                                "value")).alias("learned"))
 
 
-def find(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def find(docs: DataFrame, text_column: str = "text", rule_column: str = "rule_spans",
+         span_column: str = "spans") -> DataFrame:
     """Adds ``rule_spans`` and ``spans`` (rules and contexts together) to all columns.
 
     Spans are ordered by start, then kind; places count code points, ends are exclusive.
-    Null and empty texts have none.  The texts are read twice.
+    Null and empty texts have none.  The texts are read twice.  Columns that already have
+    the name of a result are replaced.
     """
+    docs = docs.drop(rule_column, span_column)
+    key, more = unused(docs, "text_key", "learned")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.withColumn("text_key", F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("size"))) \
-        .withColumn("rule_spans", rule_spans(text))
+    keyed = docs.withColumn(key, F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("size"))) \
+        .withColumn(rule_column, rule_spans(text))
     learned = reusable(learned_spans(keyed.select(
-        F.col("text_key").alias("key"), text.alias("text"), "rule_spans")).withColumnRenamed("key", "text_key"))
+        F.col(key).alias("key"), text.alias("text"), F.col(rule_column).alias("rule_spans")))
+        .withColumnsRenamed({"key": key, "learned": more}))
     small = learned.limit(BROADCAST_TEXTS + 1).count() <= BROADCAST_TEXTS
-    return keyed.join(F.broadcast(learned) if small else learned, "text_key", "left") \
-        .withColumn("spans", F.when(F.col("learned").isNull(), F.col("rule_spans")).otherwise(
-            F.array_sort(F.concat("rule_spans", "learned")))).drop("text_key", "learned")
+    return keyed.join(F.broadcast(learned) if small else learned, key, "left") \
+        .withColumn(span_column, F.when(F.col(more).isNull(), F.col(rule_column)).otherwise(
+            F.array_sort(F.concat(rule_column, more)))).drop(key, more)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.components import components, local_roots
+from transitlens.llm.names import unused
 from transitlens.llm.worker import rows_by_size
 from transitlens.session import reusable
 
@@ -48,9 +49,10 @@ def add_fingerprints(docs: DataFrame, text_column: str = "text", words: int = SH
 
     Words are separated by ASCII white space and A-Z is lower-cased.  A bit is set where
     over half of the shingles' XXH64 values have it.  A text with fewer words than a
-    shingle is one shingle; without words (or null) the fingerprint is 0.
+    shingle is one shingle; without words (or null) the fingerprint is 0.  A column that is
+    already called ``fingerprint`` is replaced.
     """
-    others = [c for c in docs.columns if c != text_column]
+    others = [c for c in docs.columns if c not in (text_column, "fingerprint")]
     schema = docs.select(*others).schema.add("fingerprint", "long")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +189,14 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Of rows that are equal in every column one stays.  Rows without an id come first.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
-    prints = reusable(add_fingerprints(keyed.select(id_column, "row_key", text_column), text_column))
+    own, = unused(docs, "row_key")
+    keyed = docs.withColumn(own, F.xxhash64(*docs.columns))
+    prints = reusable(add_fingerprints(keyed.select(id_column, F.col(own).alias("row_key"), text_column), text_column))
     grouped = group_near_duplicates(prints, [id_column, "row_key"], max_bits)
-    kept = reusable(grouped.where(F.col("row_key") == F.col("first.row_key")).groupBy("row_key").count())
-    once = keyed.join(kept.where("count = 1"), "row_key", "left_semi")
+    kept = reusable(grouped.where(F.col("row_key") == F.col("first.row_key")).groupBy("row_key").count()
+                    .withColumnRenamed("row_key", own))
+    once = keyed.join(kept.where("count = 1"), own, "left_semi")
     repeated = kept.where("count > 1")
     if not repeated.isEmpty():
-        once = once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return once.drop("row_key")
+        once = once.unionByName(keyed.join(repeated, own, "left_semi").dropDuplicates([own]))
+    return once.drop(own)

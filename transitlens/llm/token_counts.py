@@ -29,7 +29,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_column: str = "text",
     Rows are batched by the bytes of their texts, not by their number.  Texts are split at
     spaces, where no token can span the cut, and each distinct chunk is encoded once in
     one call per batch.  Null and empty texts have 0 tokens.  No special tokens are added.
+    A column that already has the name of the result is replaced.
     """
+    docs = docs.drop(count_column)
     schema = docs.select("*").schema.add(count_column, "long")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -243,7 +243,11 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, id_column: str = "do
 
 
 def add_scores(docs: DataFrame, lexicon: Lexicon, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
-    """Adds the toxicity of the whole text, from 0 to 1, to all columns; null counts as empty."""
+    """Adds the toxicity of the whole text, from 0 to 1, to all columns; null counts as empty.
+
+    A column that already has the name of the result is replaced.
+    """
+    docs = docs.drop(score_column)
     schema = docs.select("*").schema.add(score_column, DoubleType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
