@@ -137,9 +137,9 @@ def _encoded(batches: Iterable[pa.RecordBatch], ranks: str, pattern: str, text_c
 
 def _decoded(batches: Iterable[pa.RecordBatch], ranks: str, ids_column: str,
              bytes_column: str) -> Iterator[pa.RecordBatch]:
-    def vocabulary() -> list[bytes]:
+    def vocabulary() -> pa.Array:
         known = read_ranks(ranks)
-        return sorted(known, key=known.get)
+        return pa.array(sorted(known, key=known.get), pa.binary())
 
     words = kept(("byte_bpe_words", ranks), vocabulary)
     for batch in batches:
@@ -149,20 +149,24 @@ def _decoded(batches: Iterable[pa.RecordBatch], ranks: str, ids_column: str,
         for start, end in zip(cuts, cuts[1:], strict=False):
             part = batch.slice(start, end - start)
             ids = part.column(ids_column)
-            flat = ids.flatten().to_pylist()
-            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist()
-            texts = [b"".join(map(words.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                             names=[*part.schema.names, bytes_column])
+            found = words.take(ids.flatten())
+            _, places, data = found.buffers()
+            # the tokens' bytes lie one after the other, so a text is a slice of them
+            ends = np.cumsum(np.r_[0, ids.value_lengths().fill_null(0).to_numpy()])
+            starts = np.frombuffer(places, np.int32)[ends] if len(found) else np.zeros(len(ends), np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(starts), data or pa.py_buffer(b"")])
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, bytes_column])
 
 
 def encode(docs: DataFrame, ranks: str, text_column: str = "text", ids_column: str = "ids",
            decoded_column: str | None = None, pattern: str = SPLIT) -> DataFrame:
     """Replaces the text by ``ids``, the tokens of the whole text; all other columns stay.
 
+    A column that already has the name of a result is replaced.
     ``ranks`` is the path of a .tiktoken file.  Null and empty texts have no ids.  With a
     ``decoded_column`` the ids are decoded again in the same pass, for a round trip.
     """
+    docs = docs.drop(*{ids_column, decoded_column or ids_column} - {text_column})
     schema = docs.drop(text_column).schema.add(ids_column, ArrayType(IntegerType()))
     if decoded_column:
         schema = schema.add(decoded_column, BinaryType())
@@ -175,6 +179,10 @@ def encode(docs: DataFrame, ranks: str, text_column: str = "text", ids_column: s
 
 
 def decode(docs: DataFrame, ranks: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
-    """Adds ``decoded``, the bytes that the ids stand for; no ids give no bytes."""
+    """Adds ``decoded``, the bytes that the ids stand for; no ids give no bytes.
+
+    A column that already has that name is replaced.
+    """
+    docs = docs.drop(bytes_column)
     return docs.mapInArrow(lambda batches: _decoded(batches, ranks, ids_column, bytes_column),
                            docs.select("*").schema.add(bytes_column, BinaryType()))
