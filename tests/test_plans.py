@@ -3,8 +3,9 @@
 import pytest
 
 from golden import DATE, golden_feed
-from transitlens.operators import frequency, segments
+from transitlens.operators import frequency, quality, segments
 from transitlens.operators.services import DateRange
+from transitlens.sources.tables import read_feed
 
 
 def plan_text(df):
@@ -31,6 +32,26 @@ def test_segment_plans_have_no_pair_explosion(feed):
         assert "BroadcastNestedLoopJoin" not in text
 
 
+def scans(df, column):
+    """Scans of stored tables that read a column, before parts that are equal are shared."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum(column in line and "Relation" in line for line in plan.splitlines())
+
+
+def test_stop_times_are_read_once(spark, sf_dir):
+    feed, day = read_feed(spark, sf_dir), DateRange.of(DATE)
+    assert scans(segments.route_segments(feed, day), "stop_sequence") == 1
+    assert scans(quality.feed_validation(feed), "departure_time") == 1
+
+
+def test_a_stop_is_snapped_once_for_all_dates(feed):
+    text = plan_text(segments.route_segments(feed, DateRange.of(DATE)))
+    below = text[text.index("MapInArrow"):]
+    assert "collect_list" in below
+    before = text[:text.index("MapInArrow")]
+    assert "inline(uses" in before
+
+
 def test_scan_filters_are_pushed(spark, sf_dir):
     from transitlens.plans import stops
 

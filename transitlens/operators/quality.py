@@ -62,62 +62,54 @@ def row_key(table: str) -> F.Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TABLE_KEYS[table]])
 
 
-def _report(df: DataFrame, table: str, rule: str, occurrences: F.Column) -> DataFrame:
-    return df.select("feed_id", F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     "row_key", occurrences.cast("bigint").alias("occurrences"))
+def _violations(rows: DataFrame, table: str, references: dict[str, tuple[str, DataFrame]],
+                faults: dict[str, F.Column]) -> DataFrame:
+    """All rules of one table in one pass over it.
 
-
-def _offending(rows: DataFrame, table: str, rule: str) -> DataFrame:
-    """Distinct offending rows counted per referring row key."""
-    return _report(rows.distinct().withColumn("row_key", row_key(table))
-                   .groupBy("feed_id", "row_key").agg(F.count(F.lit(1)).alias("n")),
-                   table, rule, F.col("n"))
+    Copies of a row are counted first.  Each distinct row is then marked by the rules it
+    breaks: ``references`` names a column and the table that must know its value, ``faults``
+    are conditions.  The marks are summed per row key.
+    """
+    distinct = rows.groupBy(*[c for c, _ in TABLE_COLUMNS[table]]).agg(F.count(F.lit(1)).alias("copies"))
+    for rule, (column, others) in references.items():
+        known = others.select("feed_id", column).distinct().withColumn(rule, F.lit(True))
+        distinct = distinct.join(known, ["feed_id", column], "left")
+    same_key = F.count(F.lit(1))
+    counts = {"repeated_row": F.sum(F.col("copies") - 1), "conflicting_key": F.when(same_key > 1, same_key)}
+    # trips without a shape are in order
+    counts |= {rule: F.count_if(F.col(rule).isNull() & (F.lit(rule != "unknown_shape") | F.col(column).isNotNull()))
+               for rule, (column, _) in references.items()}
+    counts |= {rule: F.count_if(broken) for rule, broken in faults.items()}
+    found = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"n_{rule}").cast("bigint").alias("occurrences"))
+                      for rule in counts])
+    return (distinct.withColumn("row_key", row_key(table)).groupBy("feed_id", "row_key")
+            .agg(*[count.alias(f"n_{rule}") for rule, count in counts.items()])
+            .select("feed_id", F.lit(table).alias("table_name"), "row_key", F.inline(found))
+            .filter(F.col("occurrences") > 0)
+            .select(*VALIDATION_COLUMNS))
 
 
 def feed_validation(feed: Feed) -> DataFrame:
     """Rule violations per feed, table, rule and row key, with how often each occurs."""
-    reports = []
-    for table in TABLE_KEYS:
-        df = feed.table(table)
-        copies = (df.groupBy(*[c for c, _ in TABLE_COLUMNS[table]]).agg(F.count(F.lit(1)).alias("n"))
-                  .filter(F.col("n") > 1)
-                  .withColumn("row_key", row_key(table))
-                  .groupBy("feed_id", "row_key").agg(F.sum(F.col("n") - 1).alias("n")))
-        reports.append(_report(copies, table, "repeated_row", F.col("n")))
-        conflicts = (df.distinct().withColumn("row_key", row_key(table))
-                     .groupBy("feed_id", "row_key").agg(F.count(F.lit(1)).alias("n"))
-                     .filter(F.col("n") > 1))
-        reports.append(_report(conflicts, table, "conflicting_key", F.col("n")))
-
-    trips, stop_times, stops = feed.trips, feed.stop_times, feed.stops
-    routes_known = feed.routes.select("feed_id", "route_id").distinct()
-    trips_known = trips.select("feed_id", "trip_id").distinct()
-    stops_known = stops.select("feed_id", "stop_id").distinct()
-    shapes_known = feed.shapes.select("feed_id", "shape_id").distinct()
-    services_known = (feed.calendar.select("feed_id", "service_id")
-                      .unionByName(feed.calendar_dates.select("feed_id", "service_id")).distinct())
-    reports.append(_offending(trips.join(routes_known, ["feed_id", "route_id"], "left_anti"),
-                              "trips", "unknown_route"))
-    reports.append(_offending(stop_times.join(trips_known, ["feed_id", "trip_id"], "left_anti"),
-                              "stop_times", "unknown_trip"))
-    reports.append(_offending(stop_times.join(stops_known, ["feed_id", "stop_id"], "left_anti"),
-                              "stop_times", "unknown_stop"))
-    reports.append(_offending(trips.filter(F.col("shape_id").isNotNull())
-                              .join(shapes_known, ["feed_id", "shape_id"], "left_anti"),
-                              "trips", "unknown_shape"))
-    reports.append(_offending(trips.join(services_known, ["feed_id", "service_id"], "left_anti"),
-                              "trips", "unknown_service"))
+    services = (feed.calendar.select("feed_id", "service_id")
+                .unionByName(feed.calendar_dates.select("feed_id", "service_id")))
+    references = {
+        "trips": {"unknown_route": ("route_id", feed.routes), "unknown_shape": ("shape_id", feed.shapes),
+                  "unknown_service": ("service_id", services)},
+        "stop_times": {"unknown_trip": ("trip_id", feed.trips), "unknown_stop": ("stop_id", feed.stops)},
+    }
 
     def bad(col: str) -> F.Column:
         return F.col(col).isNotNull() & ~F.col(col).rlike(TIME_PATTERN)
 
-    reports.append(_offending(stop_times.filter(bad("arrival_time") | bad("departure_time")),
-                              "stop_times", "bad_time"))
     placed = F.col("location_type").isNull() | F.col("location_type").isin(0, 1, 2)
     lat, lon = F.col("stop_lat"), F.col("stop_lon")
     off = lat.isNull() | lon.isNull() | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
-    reports.append(_offending(stops.filter(placed & off), "stops", "bad_position"))
-    return reduce(DataFrame.unionByName, reports).select(*VALIDATION_COLUMNS)
+    faults = {"stop_times": {"bad_time": bad("arrival_time") | bad("departure_time")},
+              "stops": {"bad_position": placed & off}}
+    return reduce(DataFrame.unionByName, [
+        _violations(feed.table(table), table, references.get(table, {}), faults.get(table, {}))
+        for table in TABLE_KEYS])
 
 
 def unserved_stops(feed: Feed, date) -> DataFrame:
@@ -132,6 +124,12 @@ def unserved_stops(feed: Feed, date) -> DataFrame:
             .select("feed_id", F.lit(days.first).alias("service_date"), "stop_id", "stop_name"))
 
 
+def visits_of(trips: DataFrame, feed: Feed) -> DataFrame:
+    """stop_times rows of the given trips; others are left out before anything is gathered."""
+    return feed.stop_times.select(*STOP_TIME_COLUMNS).join(
+        trips.select("feed_id", "trip_id"), ["feed_id", "trip_id"], "left_semi")
+
+
 def feed_daily_trips(feed: Feed, days: DateRange) -> DataFrame:
     """Running trips, bus trips, their visits and visits after midnight per feed and date.
 
@@ -149,7 +147,7 @@ def feed_daily_trips(feed: Feed, days: DateRange) -> DataFrame:
               .agg(F.count_distinct("trip_id").alias("trips"),
                    F.count_distinct(F.when(F.col("bus"), F.col("trip_id"))).alias("bus_trips")))
     dep = to_seconds(F.col("departure_time"))
-    per_trip = (feed.stop_times.select(*STOP_TIME_COLUMNS).distinct()
+    per_trip = (visits_of(running, feed).distinct()
                 .groupBy("feed_id", "trip_id")
                 .agg(F.count(F.lit(1)).alias("v"),
                      F.count(F.when(dep >= DAY_SECONDS, 1)).alias("am")))
@@ -171,12 +169,12 @@ def route_patterns(feed: Feed, days: DateRange) -> DataFrame:
     A trip's list is built once from its distinct stop_times rows (a trip is
     short), then trips following the same list are counted per date.
     """
-    per_trip = (feed.stop_times.select(*STOP_TIME_COLUMNS).distinct()
+    running = (trips_on_date(feed, days)
+               .select("feed_id", "service_date", "trip_id", "route_id", "direction_id").distinct())
+    per_trip = (visits_of(running, feed).distinct()
                 .groupBy("feed_id", "trip_id")
                 .agg(F.array_sort(F.collect_list(F.struct("stop_sequence", "stop_id"))).alias("visits"))
                 .select("feed_id", "trip_id", F.transform("visits", lambda v: v["stop_id"]).alias("stops")))
-    running = (trips_on_date(feed, days)
-               .select("feed_id", "service_date", "trip_id", "route_id", "direction_id").distinct())
     return (running.join(per_trip, ["feed_id", "trip_id"])
             .groupBy("feed_id", "service_date", "route_id", "direction_id", "stops")
             .agg(F.count_distinct("trip_id").alias("ntrips"))

@@ -1,9 +1,9 @@
 """Stop-to-stop segments cut from route shapes, and how often they are served.
 
-Work on geometry is done once per shape and stop pattern, never per trip:
+Work on geometry is done once per shape and stop, never per trip or date:
 trips first collapse to distinct patterns ``(shape, stop_sequence, stop, line,
-direction)``, only shapes that running trips use are built, and each pattern
-row meets its shape's polyline in one join.  Snapping a stop to the nearest
+direction)``, only shapes that running trips use are built, and each stop of a
+shape meets its polyline in one join.  Snapping a stop to the nearest
 point of the polyline is evaluated for whole Arrow batches of such rows with
 NumPy, so stop and edge pairs never become rows of their own, and segments
 are cut from the vertex arrays with ``slice``.
@@ -40,17 +40,21 @@ ALONG_SHAPE = ["measure", "stop_sequence", "route_id", "direction_id", "stop_id"
 FIRST_SEGMENT = ["shape_id", "start_measure", "stop_sequence", "route_id", "direction_id",
                  "start_stop_id"]
 
+SNAP_KEYS = ["feed_id", "shape_id", "stop_id"]
+
 ALL_LINES_ID, ALL_LINES_NAME, ALL_DIRECTIONS = "ALL_LINES", "All lines", "NA"
 
 
-def pattern_ids(feed: Feed, days: DateRange,
-                route_types: Sequence[int] | None = BUS_ROUTE_TYPES) -> DataFrame:
-    """Distinct stop patterns of running trips with a shape, whatever their times."""
-    trips = (mode_trips(feed, days, route_types)
-             .filter(F.col("shape_id").isNotNull())
-             .select("feed_id", "service_date", "trip_id", "shape_id", "route_id",
-                     "route_short_name", "direction_id")
-             .distinct())
+def shaped_trips(feed: Feed, days: DateRange,
+                 route_types: Sequence[int] | None = BUS_ROUTE_TYPES) -> DataFrame:
+    """Running trips that have a shape."""
+    return mode_trips(feed, days, route_types).filter(F.col("shape_id").isNotNull())
+
+
+def pattern_ids(feed: Feed, trips: DataFrame) -> DataFrame:
+    """Distinct stop patterns of ``shaped_trips``, whatever their times."""
+    trips = trips.select("feed_id", "service_date", "trip_id", "shape_id", "route_id",
+                         "route_short_name", "direction_id").distinct()
     return (feed.stop_times.select("feed_id", "trip_id", "stop_sequence", "stop_id")
             .join(trips, ["feed_id", "trip_id"])
             .select(*PATTERN_KEYS)
@@ -61,27 +65,30 @@ def stop_patterns(feed: Feed, days: DateRange,
                   route_types: Sequence[int] | None = BUS_ROUTE_TYPES) -> DataFrame:
     """Distinct stops each shape serves, with line, direction, sequence and stop name."""
     names = feed.stops.select("feed_id", "stop_id", "stop_name").distinct()
-    return (pattern_ids(feed, days, route_types)
+    return (pattern_ids(feed, shaped_trips(feed, days, route_types))
             .join(names, ["feed_id", "stop_id"])
             .select("feed_id", "service_date", "shape_id", "stop_sequence", "stop_id", "route_id",
                     "route_short_name", "direction_id", "stop_name")
             .distinct())
 
 
-def used_lines(feed: Feed, patterns: DataFrame) -> DataFrame:
-    """Polylines of the shapes the patterns use; other shapes are never built."""
-    used = patterns.select("feed_id", "shape_id").distinct()
+def used_lines(feed: Feed, trips: DataFrame) -> DataFrame:
+    """Polylines of the shapes the trips use; other shapes are never built."""
+    used = trips.select("feed_id", "shape_id").distinct()
     return shape_lines(feed.shapes.join(used, ["feed_id", "shape_id"], "left_semi"))
 
 
 def snap_stops(patterns: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
     """Pattern rows with the measure, snapped point and distance of their stop on the shape.
 
-    Each pattern row meets its shape's vertex arrays in one join; the nearest
+    The place depends on shape and stop alone, so the dates, lines and sequences of a stop
+    wait in one array beside it, which the date range and the lines of a shape bound.
+    Each stop meets its shape's vertex arrays in one join; the nearest
     edge is then found for whole Arrow batches with NumPy, so stop and edge
     pairs never become rows.  Also returns the winning ``edge`` and ``t``.
     """
-    located = (patterns
+    uses = [c for c in patterns.columns if c not in SNAP_KEYS]
+    located = (patterns.groupBy(*SNAP_KEYS).agg(F.collect_list(F.struct(*uses)).alias("uses"))
                .join(stops.select("feed_id", "stop_id", "stop_lat", "stop_lon"), ["feed_id", "stop_id"])
                .filter(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull())
                .withColumnRenamed("stop_lon", "px").withColumnRenamed("stop_lat", "py")
@@ -95,15 +102,14 @@ def snap_stops(patterns: DataFrame, stops: DataFrame, lines: DataFrame) -> DataF
                                     T.StructField("snap_y", T.DoubleType()),
                                     T.StructField("snap_dist", T.DoubleType())])
     snapped = located.mapInArrow(nearest_batches, schema)
-    dropped = ("snap_x", "snap_y", "px", "py", "total")
-    return snapped.select(*[c for c in snapped.columns if c not in dropped],
-                          point(F.col("snap_x"), F.col("snap_y")).alias("snap"))
+    return snapped.select(*SNAP_KEYS, "edge", "t", "measure", "snap_dist",
+                          point(F.col("snap_x"), F.col("snap_y")).alias("snap"), F.inline("uses"))
 
 
 def snapped_stops(feed: Feed, days: DateRange,
                   route_types: Sequence[int] | None = BUS_ROUTE_TYPES) -> DataFrame:
     patterns = stop_patterns(feed, days, route_types)
-    lines = used_lines(feed, patterns)
+    lines = used_lines(feed, shaped_trips(feed, days, route_types))
     return (snap_stops(patterns, canonical_stops(feed.stops), lines)
             .select("feed_id", "service_date", "shape_id", "stop_sequence", "stop_id", "route_id",
                     "direction_id", "measure", "snap", "snap_dist"))
@@ -134,8 +140,9 @@ def route_segments(feed: Feed, days: DateRange,
     paired with the next; the last has no segment.  The window runs on slim
     rows; the path is cut afterwards from the shape's vertices.
     """
-    patterns = pattern_ids(feed, days, route_types)
-    lines = used_lines(feed, patterns)
+    trips = shaped_trips(feed, days, route_types)
+    patterns = pattern_ids(feed, trips)
+    lines = used_lines(feed, trips)
     stops = canonical_stops(feed.stops)
     snapped = snap_stops(patterns, stops, lines).join(
         stops.select("feed_id", "stop_id", "stop_name"), ["feed_id", "stop_id"])
@@ -296,19 +303,24 @@ def trip_segment_frequency(feed: Feed, days: DateRange,
     """Real traversals between consecutive stops of each running trip, per line and window.
 
     Each distinct visit pairs with the trip's visit of the next larger
-    stop_sequence; the window comes from the start visit's departure.
+    stop_sequence; the window comes from the start visit's departure.  Visits that share a
+    sequence are one row until then, so each trip is walked through once.
     """
     windows = window_table(cutoffs)
     trips = (mode_trips(feed, days, route_types)
              .filter(F.col("route_short_name").isNotNull() & F.col("direction_id").isNotNull())
              .select("feed_id", "service_date", "trip_id", "route_id", "route_short_name",
                      "direction_id").distinct())
-    visits = feed.stop_times.select(*STOP_TIME_COLUMNS).distinct()
-    by_trip = (W.partitionBy("feed_id", "trip_id").orderBy("stop_sequence")
-               .rangeBetween(1, W.unboundedFollowing))
-    paired = (visits
-              .withColumn("next", F.min(F.struct("stop_sequence", "stop_id")).over(by_trip))
+    visits = (feed.stop_times.select(*STOP_TIME_COLUMNS)
+              .join(trips.select("feed_id", "trip_id"), ["feed_id", "trip_id"], "left_semi").distinct())
+    by_trip = W.partitionBy("feed_id", "trip_id").orderBy("stop_sequence")
+    paired = (visits.filter(F.col("stop_sequence").isNotNull())
+              .groupBy("feed_id", "trip_id", "stop_sequence")
+              .agg(F.min(F.struct("stop_id")).alias("first"),
+                   F.collect_list(F.struct("stop_id", "departure_time")).alias("visits"))
+              .withColumn("next", F.lead("first").over(by_trip))
               .filter(F.col("next").isNotNull())
+              .select("feed_id", "trip_id", "next", F.inline("visits"))
               .withColumn("window_idx", placed(to_seconds(F.col("departure_time")), cutoffs,
                                                windows)["idx"])
               .filter(F.col("window_idx").isNotNull())

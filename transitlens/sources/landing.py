@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlens.session import reusable
 from transitlens.sources import csv_text
 from transitlens.sources.tables import (FEED_TABLES, REQUIRED_COLUMNS, TABLE_COLUMNS, Feed,
                                         conform, delete_folder, empty_table,
@@ -116,9 +117,13 @@ def landing_summary(versions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def raw_feed(feed_files: DataFrame) -> Feed:
-    """The current versions of all delivered files as a feed of typed tables, without landing."""
-    records = split_records(current_files(feed_files))
+    """The current versions of all delivered files as a feed of typed tables, without landing.
+
+    The text is parsed once, its lines dealt out over the cluster; all tables read the records.
+    """
     spark = feed_files.sparkSession
+    records = split_records(current_files(feed_files), spark.sparkContext.defaultParallelism)
+    records = reusable(records.filter("accepted").select("feed_id", "delivery_id", "table", "header", "values", "accepted"))
     return feed_from_frames(spark, {t: typed_rows(records, t) for t in FEED_TABLES})
 
 
