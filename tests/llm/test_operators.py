@@ -171,6 +171,20 @@ def test_vector_links_equal_brute_force(spark):
     assert found == {i: n for i, n in enumerate(links.tolist()) if n}
 
 
+def test_no_link_across_cell_borders_is_lost(spark):
+    """Made-up vectors that span few dimensions, in pairs just above the least cosine."""
+    draw = np.random.default_rng(12)
+    one, other = draw.normal(size=(2, 3000, 8))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    data = np.concatenate([one, 0.905 * one + (1 - 0.905 ** 2) ** 0.5 * other])
+    found = {r["id"]: r["n_links"] for r in vector_groups.link_vectors(
+        spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")).collect()}
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    assert found == {i: n for i, n in enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist()) if n}
+
+
 def test_article_text():
     page = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one\n <b>two</b><p>3 < 4</p>'
