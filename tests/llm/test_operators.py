@@ -200,6 +200,18 @@ def test_host_template_without_telling_names(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i} about {i * i}" for i in range(8)} | {99: ""}
 
 
+def test_host_template_in_articles_and_copies(spark):
+    """Made-up pages: a line that every article repeats goes, and copies of one page keep their text."""
+    article = '<body><script>id={0}</script><article><h1>Title {0}</h1><p>Story {0} about {1}</p><div>Write to us</div></article>'
+    copy = '<body><script>id={0}</script><div>The only story</div><div><a href="/{0}">Next {0}</a></div>'
+    rows = [(i, "https://one.example/x", article.format(i, i * i)) for i in range(8)] \
+        + [(i, "https://two.example/x", copy.format(i)) for i in range(10, 18)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"].split("\n") for r in found}
+    assert all(texts[i] == [f"Title {i}", f"Story {i} about {i * i}"] for i in range(8))
+    assert all(texts[i][0] == "The only story" for i in range(10, 18))
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations():
     draw = np.random.default_rng(8)
     plain = [" ".join(f"w{x}" for x in draw.integers(0, 300, 40)) for _ in range(300)]

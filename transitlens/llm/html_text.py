@@ -1,10 +1,11 @@
 """Main text of web pages, by the template that the pages of a host share.
 
-A page is a sequence of elements, each named by its path of tags and classes.  Per host,
-elements that occur equally often on every page form an equivalence class; classes found
-on most pages are the template, and the text below a template element, down to the next
-one, is a slot.  Slots that never change or hold mostly links are page furniture, as are
-elements that say so by tag or class.  What remains is the article.
+A page is a sequence of tokens: elements, each named by its path of tags and classes, and
+the text blocks in them.  Per host, tokens that occur equally often on every page form an
+equivalence class, and classes with elements that are found on most pages are the template.
+Text of the template is page furniture, in articles too, and what stands between is the
+pages' own.  Of that, elements with mostly links are left out, and those that are furniture
+by tag or class: a template can't tell a changing advertisement from an article.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from transitlens.llm.names import unused
 from transitlens.llm.worker import rows_by_size
 from transitlens.session import reusable
 
-# pages of a host from which on its template is trusted
+# different pages of a host from which on its template is trusted
 TEMPLATE_PAGES = 5
-# hosts with furniture of their own that may be sent to every task
+# hosts with a template that may be sent to every task
 BROADCAST_HOSTS = 100_000
 
 FURNITURE_TAGS = frozenset(
@@ -100,73 +101,96 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str, int]]:
         yield done
 
 
-def main_text(page: str, slots: frozenset[str] = frozenset()) -> str:
-    """The article's blocks, one a line; ``slots`` are paths of a host's furniture.
+def _token(path: str, text: str = "") -> int:
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 1
+
+
+def main_text(page: str, slots: frozenset[str] = frozenset(), fixed: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, one a line; ``slots`` and ``fixed`` are a host's link lists and template texts.
 
     A page with ``article`` or ``main`` elements is limited to them.
     """
     found = [(path, article, text) for path, furniture, article, text, _ in blocks(page) if text and not furniture]
-    if any(article for _, article, _ in found):
-        return "\n".join(text for _, article, text in found if article)
-    return "\n".join(text for path, _, text in found
-                     if not slots or not any("/".join(path[:n]) in slots for n in range(1, len(path) + 1)))
+    limited = any(article for _, article, _ in found)
+    return "\n".join(text for path, article, text in found if article >= limited
+                     and not (fixed and _token("/".join(path), text) in fixed)
+                     and (article or not slots or not any("/".join(path[:n]) in slots for n in range(1, len(path) + 1))))
 
 
-def host_furniture(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """(host, slots): template slots outside articles whose text is constant or mostly links.
+def _tokens(page: str) -> Iterator[tuple[int, str | None, int, int, int, int]]:
+    """(token, path, mark, times, characters, those in links) of a page; texts have no path.
 
-    ``pages`` has a ``host``.  Each task first sums up its own pages, so a host with very
-    many pages sends one row per element and task.
+    An element's characters include those of the elements in it; the path of the page is
+    empty.  The mark is equal for pages that differ in furniture and links only.
+    """
+    elements: dict[tuple[str, ...], list[int]] = {(): [1, 0, 0]}
+    texts: dict[int, list[int]] = {}
+    own = []
+    for path, furniture, _, text, linked in blocks(page):
+        if furniture:
+            continue
+        # text before the first element has the page's path
+        element = elements.setdefault(path, [0, 0, 0])
+        if not text:
+            element[0] += 1
+            continue
+        if 2 * linked <= len(text):
+            own.append(text)
+        for item in (element, texts.setdefault(_token("/".join(path), text), [0, 0, 0])):
+            item[1] += len(text)
+            item[2] += min(linked, len(text))
+        texts[_token("/".join(path), text)][0] += 1
+    for path in sorted(elements, key=len, reverse=True):
+        if path:
+            above = elements.get(path[:-1]) or elements[()]
+            above[1] += elements[path][1]
+            above[2] += elements[path][2]
+    mark = _token("", "\n".join(own))
+    for path, item in elements.items():
+        yield _token("/".join(path)), "/".join(path), mark, *item
+    for token, item in texts.items():
+        yield token, None, mark, *item
+
+
+def host_template(pages: DataFrame, html_column: str = "html") -> DataFrame:
+    """(host, slots, fixed): elements with mostly links outside articles, and tokens of template texts.
+
+    ``pages`` has a ``host``.  Copies of a page count once.  Tokens are summed up before a
+    host's rows meet, and only those found on half of its pages do.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows_by_size(batches, "page", 8 << 20):
-            known: dict[tuple[str, str], list[int]] = {}
-            for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page")), strict=True):
-                own: dict[str, list] = {}
-                for path, furniture, article, text, linked in blocks(page or ""):
-                    if not furniture and not article:
-                        item = own.setdefault("/".join(path), [0, [], 0])
-                        item[0] += not text
-                        if text:
-                            item[1].append(text)
-                            item[2] += linked
-                mark = xxhash.xxh64_intdigest(page or "")
-                for path, (times, texts, linked) in own.items():
-                    value = xxhash.xxh64_intdigest("\n".join(texts)) >> 1
-                    vector = xxhash.xxh64_intdigest(f"{mark} {times}") >> 1
-                    item = known.setdefault((host, path), [0, 0, 0, 0, 0, value, value])
-                    for at, more in enumerate((1, times == 1, sum(map(len, texts)), linked)):
-                        item[at] += more
-                    item[4] ^= vector
-                    item[5], item[6] = min(item[5], value), max(item[6], value)
-            rows = [[*key, *item] for key, item in known.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)] if rows else [
-                pa.array([], t) for t in [pa.string()] * 2 + [pa.int64()] * 7],
-                names=["host", "path", "pages", "once", "chars", "linked", "vector", "low", "high"])
-
-    sums = pages.select("host", F.col(html_column).alias("page")).mapInArrow(
-        run, "host string, path string, pages long, once long, chars long, linked long, vector long, low long, high long") \
-        .groupBy("host", "path").agg(
-            *(F.sum(c).alias(c) for c in ("pages", "once", "chars", "linked")), F.bit_xor("vector").alias("vector"),
-            F.min("low").alias("low"), F.max("high").alias("high")).where("pages > 1")
-
-    def slots(rows: pd.DataFrame) -> pd.DataFrame:
-        """Classes of elements with equal occurrence vectors, nested by their paths."""
-        host, whole = rows["host"].iloc[0], rows["pages"].max()
-        classes = rows.groupby("vector")
-        valid = rows[(classes["pages"].transform("max") >= max(TEMPLATE_PAGES, whole / 2)) & (rows["once"] == rows["pages"])]
-        template = set(valid["path"])
-        found = []
-        for path in template:
-            inner = {p for p in template if p.startswith(path + "/")}
-            own = rows[[p == path or p.startswith(path + "/") and not any(
-                p == q or p.startswith(q + "/") for q in inner) for p in rows["path"]]]
-            constant = (own["low"] == own["high"]).all()
-            if own["chars"].sum() and (constant or 2 * own["linked"].sum() > own["chars"].sum()) and not inner:
-                found.append(path)
-        return pd.DataFrame({"host": [host], "slots": [sorted(found)]})
-
-    return sums.groupBy("host").applyInPandas(slots, "host string, slots array<string>").where(F.size("slots") > 0)
+        kinds = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
+        for batch in rows_by_size(batches, "page", 2 << 20):
+            rows = [(host, *token) for host, page in zip(
+                *(batch.column(c).to_pylist() for c in ("host", "page")), strict=True) for token in _tokens(page or "")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                names=["host", "token", "path", "mark", "times", "chars", "linked"])
+
+    tokens = pages.select("host", F.col(html_column).alias("page")).mapInArrow(
+        run, "host string, token long, path string, mark long, times long, chars long, linked long")
+    sums = reusable(tokens.groupBy("host", "token", "path", "mark").agg(
+        *(F.max(c).alias(c) for c in ("times", "chars", "linked"))).groupBy("host", "token", "path").agg(
+            F.count("*").alias("pages"), F.bit_xor(F.xxhash64("mark", "times")).alias("vector"),
+            F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where(F.col("pages") >= TEMPLATE_PAGES))
+    hosts = sums.where("path = ''").select("host", F.col("pages").alias("whole"))
+
+    def template(rows: pd.DataFrame) -> pd.DataFrame:
+        """Texts in a class with an element, and link lists."""
+        rows["plain"] = rows["chars"] - rows["linked"]
+        elements, texts = rows[rows["path"].notna()], rows[rows["path"].isna()]
+        whole = elements.loc[elements["path"] == "", "plain"].iloc[0]
+        fixed = texts[texts["vector"].isin(elements["vector"])]
+        # where most text never changes, the pages are edited copies of one article
+        if 2 * fixed["plain"].sum() > whole:
+            fixed = fixed[:0]
+        # what holds most of the text is no link list, however many links it has
+        lists = elements[(2 * elements["linked"] > elements["chars"]) & (2 * elements["plain"] < whole)]
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "slots": [sorted(lists["path"])],
+                             "fixed": [sorted(fixed["token"])]})
+
+    return sums.join(hosts, "host").where("2 * pages >= whole").groupBy("host").applyInPandas(
+        template, "host string, slots array<string>, fixed array<long>").where("size(slots) + size(fixed) > 0")
 
 
 def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -176,20 +200,20 @@ def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html"
     """
     if text_column != html_column:
         pages = pages.drop(text_column)
-    own_host, own_slots = unused(pages, "page_host", "page_slots")
+    own_host, own_slots, own_fixed = unused(pages, "page_host", "page_slots", "page_fixed")
     host = F.coalesce(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    known = reusable(host_furniture(pages.select(host.alias("host"), html_column), html_column))
+    known = reusable(host_template(pages.select(host.alias("host"), html_column), html_column))
     small = known.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS
     others = [c for c in pages.columns if c != html_column]
     joined = pages.withColumn(own_host, host).join(
-        (F.broadcast(known) if small else known).withColumnsRenamed({"host": own_host, "slots": own_slots}),
-        own_host, "left").select(*others, html_column, own_slots)
+        (F.broadcast(known) if small else known).withColumnsRenamed({"host": own_host, "slots": own_slots, "fixed": own_fixed}),
+        own_host, "left").select(*others, html_column, own_slots, own_fixed)
     schema = pages.select(*others).schema.add(text_column, StringType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows_by_size(batches, html_column, 8 << 20):
-            texts = [main_text(page or "", frozenset(slots or ())) for page, slots in zip(
-                *(batch.column(c).to_pylist() for c in (html_column, own_slots)), strict=True)]
+            texts = [main_text(page or "", frozenset(slots or ()), frozenset(fixed or ())) for page, slots, fixed in zip(
+                *(batch.column(c).to_pylist() for c in (html_column, own_slots, own_fixed)), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
                                              names=[*others, text_column])
 
