@@ -222,6 +222,17 @@ def test_toxicity_finds_misspellings_and_spares_quotations():
     assert lexicon.score("") == lexicon.score("a clean text") < 0.05
 
 
+def test_quoted_insults_are_learned_and_spared():
+    """Made-up texts: some clean ones quote the insult that toxic ones use."""
+    draw = np.random.default_rng(9)
+    plain = [" ".join(f"w{x}" for x in draw.integers(0, 300, 40)) for _ in range(300)]
+    quoting = [t.replace(" ", ' "nastyword" ', 1) for t in plain[100:110]]
+    for clean in (plain[100:], quoting + plain[110:]):
+        lexicon = toxicity.learn([t.replace(" ", " nastyword ", 1) for t in plain[:100]], clean)
+        assert lexicon.score("you nastyword") > 0.9 and lexicon.score('"hello" you nastyword "bye"') > 0.9
+        assert lexicon.score('they wrote "nastyword" there') < 0.3
+
+
 def test_personal_data_by_rules_and_contexts(spark):
     seeds = [f"call box {i}: reach +1 (375) 555-43{i}9 today" for i in range(10, 20)]
     texts = [*seeds, "call box 7: reach 375-555-4400 today", "a@b.co 10.0.0.300 10.0.0.1 😀 4111 1111 1111 1111",

@@ -4,7 +4,7 @@ The lexicon is a trie of whole words and of stems that take any ending.  A Leven
 automaton runs along the trie: its states are trie nodes with the errors made so far, so
 one pass over a word finds every term within the error budget, and most words end after
 a few letters.  How much a hit counts depends on how often such hits were toxic in the
-labelled sample, and on whether the window around it quotes the term.
+labelled sample; hits in quotations are counted and weighted on their own.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ MAX_EDITS = 1
 # shorter terms must match exactly
 FUZZY_LENGTH = 5
 CONTEXT = 6
-QUOTED = 0.3
+# share of toxic documents among those that only quote, until the sample shows it, and how many documents that counts
+QUOTED = 0.2
+QUOTED_DOCUMENTS = 5
 BASE = 0.01
 WORD = re.compile(r"[^\W_]+(?:[@$!*'][^\W_]+)*")
 OPENING, CLOSING = "\"'«“„‘‹", "\"'»”“’›"
@@ -120,10 +122,14 @@ class Automaton:
 
 @dataclass
 class Lexicon:
-    """Terms, and the share of documents with a hit that were toxic, by term and errors."""
+    """Terms, and the share of documents with a hit that were toxic, by term and errors.
+
+    ``quoted`` has the shares of documents that have the term in quotations only.
+    """
 
     terms: list[str]
     weights: dict[tuple[str, int], float] = field(default_factory=dict)
+    quoted: dict[tuple[str, int], float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.automaton = Automaton(self.terms)
@@ -131,10 +137,10 @@ class Lexicon:
         self.hits: dict[str, list[tuple[str, int]]] = {}
 
     def __getstate__(self) -> tuple:
-        return self.terms, self.weights
+        return self.terms, self.weights, self.quoted
 
     def __setstate__(self, state: tuple) -> None:
-        self.terms, self.weights = state
+        self.terms, self.weights, self.quoted = state
         self.__post_init__()
 
     def hit_tokens(self, tokens: list[str]) -> set[str]:
@@ -150,33 +156,53 @@ class Lexicon:
         return distinct & self.hits.keys()
 
     def score(self, text: str) -> float:
-        """Probability that one of the hits is abuse; a text without hits has the base score."""
+        """Probability that one of the hits is abuse; a text without hits has the base score.
+
+        Quotations count once, by the worst term in them.
+        """
         tokens = text.lower().split()
         hit = self.hit_tokens(tokens)
         clean = 1 - BASE
         if hit:
             best: dict[str, float] = defaultdict(float)
+            quoted = 0.0
             for at, token in enumerate(tokens):
                 if token in hit:
-                    factor = QUOTED if is_quoted(tokens, at) else 1.0
+                    if is_quoted(tokens, at):
+                        quoted = max(quoted, *(self.quoted.get(m, 0.0) for m in self.hits[token]), 0.0)
+                        continue
                     for term, errors in self.hits[token]:
-                        best[term] = max(best[term], factor * self.weights.get((term, errors), 0.0))
-            for weight in best.values():
+                        best[term] = max(best[term], self.weights.get((term, errors), 0.0))
+            for weight in (*best.values(), quoted):
                 clean *= 1 - weight
         return 1 - clean
 
 
 def is_quoted(tokens: list[str], at: int) -> bool:
-    """True if the window around a token opens a quotation before it and closes it after."""
-    opens = any(x[0] in OPENING for x in tokens[max(0, at - CONTEXT):at + 1])
-    return opens and any(x.rstrip(".,;:!?")[-1:] in tuple(CLOSING) for x in tokens[at:at + CONTEXT + 1])
+    """True if a quotation opens at or shortly before a token and closes at or shortly after it."""
+    def closes(token: str) -> bool:
+        return token.rstrip(".,;:!?")[-1:] in tuple(CLOSING)
+
+    for before in range(at, max(-1, at - CONTEXT - 1), -1):
+        if before < at and closes(tokens[before]):
+            return False
+        if tokens[before][0] in OPENING:
+            break
+    else:
+        return False
+    for after in range(at, min(len(tokens), at + CONTEXT + 1)):
+        if after > at and tokens[after][0] in OPENING:
+            return False
+        if closes(tokens[after]):
+            return True
+    return False
 
 
 def learn(toxic: list[str], clean: list[str]) -> Lexicon:
     """A lexicon from toxic and clean sample texts.
 
-    A term is a word, or a stem of one, that hardly occurs in clean texts and stands between
-    many different neighbours in toxic ones.  Words that only come with a copied passage
+    A term is a word, or a stem of one, that clean texts hardly use except in quotations, and
+    that stands between many different neighbours in toxic ones.  Words that only come with a copied passage
     always have the same neighbours, and so don't count.
     """
     def forms(word: str) -> list[str]:
@@ -184,21 +210,23 @@ def learn(toxic: list[str], clean: list[str]) -> Lexicon:
 
     common: Counter[str] = Counter()
     for text in clean:
-        common.update({f for word in set(words_of(text.lower())) for f in forms(word)})
-    contexts: dict[str, set[int]] = defaultdict(set)
+        tokens = text.lower().split()
+        near = {at for start, token in enumerate(tokens) if token[0] in OPENING for at in range(start, start + CONTEXT + 1)}
+        common.update({f for word in {w for at, token in enumerate(tokens) if not (at in near and is_quoted(tokens, at))
+                                      for w in words_of(token)} for f in forms(word)})
     documents: Counter[str] = Counter()
+    for text in toxic:
+        documents.update({f for word in set(words_of(text.lower())) for f in forms(word)})
     few = 0.02 * len(clean) / max(1, len(toxic))
+    least = max(LEAST_CONTEXTS, LEAST_SHARE * len(toxic))
+    contexts: dict[str, set[int]] = {f: set() for f, n in documents.items() if n >= least and common[f] <= few * n}
     for text in toxic:
         words = ["", *words_of(text.lower()), ""]
-        own = set()
         for at in range(1, len(words) - 1):
             for form in forms(words[at]):
-                if common[form] <= 3:
+                if form in contexts:
                     contexts[form].add(hash((words[at - 1], words[at + 1])))
-                    own.add(form)
-        documents.update(own)
-    good = {f for f, c in contexts.items()
-            if min(len(c), documents[f]) >= max(LEAST_CONTEXTS, LEAST_SHARE * len(toxic)) and common[f] <= few * documents[f]}
+    good = {f for f, c in contexts.items() if len(c) >= least}
     terms = []
     for form in sorted(good, key=lambda f: (len(f), f)):
         # of a stem and a longer form that covers the same documents, the longer one is enough
@@ -208,16 +236,31 @@ def learn(toxic: list[str], clean: list[str]) -> Lexicon:
     stems = tuple(t[:-1] for t in terms if t.endswith("*"))
     terms = [t for t in terms if not any(t.rstrip("*") != s and t.startswith(s) for s in stems)]
     lexicon = Lexicon(terms)
-    counts: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
+    plain, quoted = (defaultdict(lambda: [0, 0]) for _ in range(2))
+    only_quoted = [0, 0]
     for label, texts in enumerate((clean, toxic)):
         for text in texts:
-            hit = lexicon.hit_tokens(text.lower().split())
-            for match in {m for token in hit for m in lexicon.hits[token]}:
-                counts[match][label] += 1
+            tokens = text.lower().split()
+            hit = lexicon.hit_tokens(tokens)
+            places = [at for at, token in enumerate(tokens) if token in hit] if hit else []
+            used = {m for at in places if not is_quoted(tokens, at) for m in lexicon.hits[tokens[at]]}
+            for match in used:
+                plain[match][label] += 1
+            # beside plain abuse, a quotation says nothing
+            if places and not used:
+                only_quoted[label] += 1
+                for match in {m for at in places for m in lexicon.hits[tokens[at]]}:
+                    quoted[match][label] += 1
     weight = len(clean) / max(1, len(toxic))
+
+    def share(counts: list[int], start: float, documents: float) -> float:
+        return (weight * counts[1] + start * documents) / (weight * counts[1] + 2 * counts[0] + documents)
+
     # unseen misspellings count half, until the sample shows them in clean texts
-    lexicon.weights = {(t, e): (weight * counts[t, e][1] + 0.5) / (weight * counts[t, e][1] + 2 * counts[t, e][0] + 1)
-                       for t in terms for e in range(MAX_EDITS + 1)}
+    matches = [(t, e) for t in terms for e in range(MAX_EDITS + 1)]
+    lexicon.weights = {m: share(plain[m], 0.5, 1) for m in matches}
+    usual = share(only_quoted, QUOTED, QUOTED_DOCUMENTS)
+    lexicon.quoted = {m: share(quoted[m], usual, QUOTED_DOCUMENTS) for m in matches}
     return lexicon
 
 
