@@ -62,6 +62,20 @@ def test_packing_keeps_every_token_once_without_gaps(docs):
     assert packing.pack(pieces.limit(0), ["doc_id", "start"], size=64).count() == 0
 
 
+def test_packed_ids_equal_the_library(docs):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    pieces = packing.cut_documents(docs, tokenizer("byte_bpe_50k.json"), size=64).orderBy("start").collect()
+    for at, text in enumerate(TEXTS):
+        own = [p for p in pieces if p["doc_id"] == at]
+        ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
+        assert ids == library.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
+        assert [p["start"] for p in own] == list(range(0, len(ids), 64))
+        assert {p["doc_tokens"] for p in own} == {len(ids)}
+        assert [p["length"] for p in own] == [len(p["ids"]) // 4 for p in own]
+
+
 def test_placement_covers_the_histogram():
     draw = np.random.default_rng(1)
     histogram = {int(k): int(v) for k, v in enumerate(draw.integers(0, 40, 100)) if k and v}

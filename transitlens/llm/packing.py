@@ -10,7 +10,7 @@ sequences; pieces find theirs by their rank among the pieces of equal length.
 
 from __future__ import annotations
 
-import os
+import json
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.llm.chunks import ChunkCache
 from transitlens.llm.names import unused
 from transitlens.llm.worker import kept, rows_by_size
 from transitlens.session import reusable
@@ -27,37 +26,57 @@ SEQUENCE = 2048
 END_ID = 1
 
 
-def _encoder(path: str) -> ChunkCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+# How byte-level vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    tokenizer = Tokenizer.from_file(path)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+def _byte_names() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary file.
 
-    return ChunkCache(encode)
+    Printable characters of Latin-1 stand for themselves; the others follow from U+0100 on.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def read_encoding(path: str):
+    """A tokenizers file of byte-level BPE as a tiktoken encoding with the same ids.
+
+    tiktoken needs no memory between texts and a seventh of the time.  It merges the pair
+    with the smallest id first, so the file's ids must follow the order of its merges.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, byte_of = content["model"], _byte_names()
+    merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+    kind = content["pre_tokenizer"] or {}
+    if kind.get("type") != "ByteLevel" or kind.get("add_prefix_space") or content["normalizer"] or merged != sorted(merged):
+        raise ValueError(f"not a plain byte-level vocabulary in the order of its merges: {path}")
+    special = {x["content"]: x["id"] for x in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, word)): at for word, at in model["vocab"].items() if word not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id: int = END_ID,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token pieces of every document: id, start, length, ids, doc_tokens.
 
-    ``tokenizer`` is the path of a byte-level tokenizers file.  ``ids`` holds unsigned
+    ``tokenizer`` is the path of a byte-level tokenizers file, see ``read_encoding``.  ``ids`` holds unsigned
     little-endian 32-bit numbers.  A document's pieces are full sequences but for its
     last.  A null or empty text is one piece that holds the end token alone.
     """
     schema = f"{id_column} {dict(docs.dtypes)[id_column]}, start long, length long, ids binary, doc_tokens long"
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(("packing", tokenizer), lambda: _encoder(tokenizer))
+        encoding = kept(("packing", tokenizer), lambda: read_encoding(tokenizer))
         end, width = array("I", [end_id]).tobytes(), 4 * size
         for batch in rows_by_size(batches, "text", 4 << 20):
             keys, starts, ids, totals = [], [], [], []
-            encoded = encoder.values([x or "" for x in batch.column("text").to_pylist()])
-            for row, values in enumerate(encoded):
-                data = b"".join(values) + end
+            for row, text in enumerate(batch.column("text")):
+                data = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end
                 for at in range(0, len(data), width):
                     keys.append(row)
                     starts.append(at // 4)

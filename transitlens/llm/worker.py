@@ -10,14 +10,20 @@ import pyarrow as pa
 import pyarrow.compute
 
 
+MOST_KEPT = 2
+
+
 def kept(key: tuple, make: Callable[[], object]) -> object:
-    """``make()``'s result, built once per Python worker and key.
+    """``make()``'s result, built once per Python worker for as long as no more than ``MOST_KEPT`` are in use.
 
-    For tokenizers, models and caches, which take longer to build than a task.
+    For tokenizers, models and caches, which take longer to build than a task.  Spark uses a
+    worker for one stage after another, so what was not asked for lately is let go.
     """
     store = vars(sys.modules.setdefault("transitlens_worker", types.ModuleType("transitlens_worker")))
-    if key not in store:
-        store[key] = make()
+    held = store.pop(key, None)
+    while len(names := [k for k in store if isinstance(k, tuple)]) >= MOST_KEPT:
+        del store[names[0]]
+    store[key] = make() if held is None else held
     return store[key]
 
 
