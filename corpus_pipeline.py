@@ -54,10 +54,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The token ids of every piece of every document and its place in the training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.cut_documents(docs, tokenizer)
-    return packing.pack(reusable(pieces.drop("ids")), ["doc_id", "start", "doc_tokens"])
+    return packing.pack(reusable(pieces), ["doc_id", "start", "doc_tokens"])
 
 
 STAGES = [
