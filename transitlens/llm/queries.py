@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import (byte_bpe, html_text, language, packing, pii, rare_features, simhash,
-                             token_counts, toxicity, vector_groups)
+from transitlens.llm import (byte_bpe, centroids, html_text, language, lexical_search, packing, pii, rare_features,
+                             secrets, simhash, token_counts, toxicity, vector_groups)
 from transitlens.session import reusable
 
 
@@ -25,17 +25,39 @@ def training_rows() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2, F.lit(False))
 
 
+def _listed(spans: str) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count_kind(kind: str) -> Column:
+    return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the rules' finds, and all spans."""
-    def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = pii.find(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *map(_count_kind, pii.KINDS),
+                        F.sha2(_listed("rule_spans").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = pii.find(_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("rule_spans").cast("binary"), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"))
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: counts and digest of the rules' finds, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return secrets.find(docs, secrets.learn(docs)).select(
+        "doc_id", *map(_count_kind, secrets.KINDS[:3]),
+        F.sha2(_listed("rule_spans").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to see what training texts give away."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in eight clusters; the vectors to start from are drawn by a hash of their ids."""
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")).cast("binary"), 256)
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"), draw)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
