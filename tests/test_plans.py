@@ -52,14 +52,20 @@ def test_a_stop_is_snapped_once_for_all_dates(feed):
     assert "inline(uses" in before
 
 
-def test_scan_filters_are_pushed(spark, sf_dir):
-    from transitlens.plans import stops
-
-    df = stops.stop_frequency(spark, sf_dir)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in text
-    # stop_times is read with only the columns the job needs
-    assert "ReadSchema: struct<feed_id:string,trip_id:string,departure_time:string,stop_id:string>" in text
+def test_scans_read_what_the_job_needs(spark, sf_dir):
+    text = plan_text(frequency.stop_frequency(read_feed(spark, sf_dir), DateRange.of(DATE)))
+    reads = {line[line.index("ReadSchema"):] for line in text.splitlines() if "ReadSchema" in line}
+    assert "ReadSchema: struct<feed_id:string,trip_id:string,departure_time:string,stop_id:string>" in reads
+    # routes of other modes are left out where they are stored
+    assert any("In(route_type, [3,700])" in line and "PushedFilters" in line for line in text.splitlines())
+
+
+def test_paths_of_segments_are_made_distinct_once_for_all_windows(feed):
+    day = DateRange.of(DATE)
+    found = segments.segment_frequency(segments.route_segments(feed, day),
+                                       frequency.line_stop_counts(feed, day, (0, 6, 12, 24)))
+    above = plan_text(found).split("Join", 1)[0]
+    assert "HashAggregate" not in above and "SortAggregate" not in above
 
 
 def test_top_k_is_limited_before_the_shuffle(feed):

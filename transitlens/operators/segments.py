@@ -174,13 +174,14 @@ SEGMENT_FREQUENCY_COLUMNS = ["feed_id", "service_date", "route_id", "route_short
 def segment_frequency(segments: DataFrame, counts: DataFrame) -> DataFrame:
     """Visit counts at each segment's start stop, attached to every segment of that line.
 
-    Every branch leaving a stop gets the stop's full count; whole-row repeats,
-    geometry included, collapse to one row.
+    Every branch leaving a stop gets the stop's full count; segments that are alike in all
+    columns of the result, geometry included, are one before the counts of the windows join.
     """
-    joined = segments.join(
+    of_segment = [c for c in SEGMENT_FREQUENCY_COLUMNS if c not in ("window", "ntrips", "frequency")]
+    joined = segments.select(*of_segment).distinct().join(
         counts.withColumnRenamed("stop_id", "start_stop_id"),
         ["feed_id", "service_date", "route_id", "route_short_name", "direction_id", "start_stop_id"])
-    return joined.select(*SEGMENT_FREQUENCY_COLUMNS, "window_idx").distinct()
+    return joined.select(*SEGMENT_FREQUENCY_COLUMNS, "window_idx")
 
 
 def first_segments(segments: DataFrame) -> DataFrame:
@@ -204,7 +205,8 @@ def segment_totals(per_line: DataFrame, segments: DataFrame, windows_length: Col
                     "segment_id", "segment_name", "start_stop_id", "end_stop_id",
                     "start_stop_name", "end_stop_name", "window", "ntrips",
                     per_hour(F.col("ntrips"), F.col("length_s")).alias("frequency"),
-                    "geometry", "window_idx", "length_s"))
+                    "geometry", "window_idx", "length_s",
+                    F.col("direction_id").alias("first_direction"), "stop_sequence"))
 
 
 def line_frequency(feed: Feed, days: DateRange, cutoffs: Sequence[float] = DEFAULT_CUTOFFS,
@@ -220,11 +222,25 @@ def line_frequency(feed: Feed, days: DateRange, cutoffs: Sequence[float] = DEFAU
     return per_line, totals, windows
 
 
-def with_all_lines(per_line: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per-line rows (direction as text) followed by the all-lines totals; no null geometry."""
-    lines = per_line.withColumn("direction_id", F.col("direction_id").cast("string"))
-    return (lines.select(*SEGMENT_FREQUENCY_COLUMNS)
-            .unionByName(totals.select(*SEGMENT_FREQUENCY_COLUMNS))
+# Column of ``with_all_lines`` that orders the records of a written layer.
+RECORD_ORDER = "record_order"
+
+
+def with_all_lines(per_line: DataFrame, totals: DataFrame, ordered: bool = False) -> DataFrame:
+    """Per-line rows (direction as text) followed by the all-lines totals; no null geometry.
+
+    With ``ordered`` a further column ``record_order`` sorts a layer: lines by route, direction and
+    window, then totals by their segment's own direction, window and place along the line.
+    """
+    def select(rows: DataFrame, kind: int, route: Column, direction: Column, sequence: Column) -> DataFrame:
+        order = F.struct(F.lit(kind).alias("kind"), route.alias("route"), direction.alias("direction"),
+                         F.col("window_idx").alias("window"), sequence.alias("sequence"), F.col("segment_id").alias("segment"))
+        more = [order.alias(RECORD_ORDER)] if ordered else []
+        return rows.withColumn("direction_id", F.col("direction_id").cast("string")).select(*SEGMENT_FREQUENCY_COLUMNS, *more)
+
+    none = F.lit(None)
+    return (select(per_line, 0, F.col("route_id"), F.col("direction_id").cast("bigint"), none.cast("bigint"))
+            .unionByName(select(totals, 1, none.cast("string"), F.col("first_direction"), F.col("stop_sequence")))
             .filter(F.col("geometry").isNotNull()))
 
 

@@ -58,10 +58,11 @@ def route_segments(spark: SparkSession, folder: str, date=DEFAULT_DATE,
 
     Also written as a line layer below ``target``, by default a new folder in the shared folder.
     """
-    segments = seg.route_segments(read_feed(spark, folder), DateRange.of(date))
+    days = DateRange.of(date)
+    segments = seg.route_segments(read_feed(spark, folder), days)
     fields = layers.SEGMENT_LAYER_FIELDS | {"route_id": "route_id", "start_measure": "start_frac"}
     return layers.keep_layer(segments.select(*ROUTE_SEGMENT_COLUMNS), fields,
-                             target or run_folder(spark, "route_segments"), layers.SEGMENT_ORDER)
+                             target or run_folder(spark, "route_segments"), layers.SEGMENT_ORDER, days)
 
 
 def with_route_type(feed: Feed, segments: DataFrame) -> DataFrame:
@@ -94,9 +95,10 @@ def all_lines_segment_frequency(spark: SparkSession, folder: str, date=DEFAULT_D
 
     Also written as a line layer below ``target``, by default a new folder in the shared folder.
     """
-    per_line, totals, _ = seg.line_frequency(read_feed(spark, folder), DateRange.of(date), cutoffs)
-    return layers.keep_layer(seg.with_all_lines(per_line, totals), layers.LINE_LAYER_FIELDS,
-                             target or run_folder(spark, "segment_frequency"), layers.LINE_ORDER)
+    days = DateRange.of(date)
+    per_line, totals, _ = seg.line_frequency(read_feed(spark, folder), days, cutoffs)
+    return layers.keep_layer(seg.with_all_lines(per_line, totals, ordered=True), layers.LINE_LAYER_FIELDS,
+                             target or run_folder(spark, "segment_frequency"), [seg.RECORD_ORDER], days)
 
 
 def segment_frequency_all_modes(spark: SparkSession, folder: str, date=DEFAULT_DATE,

@@ -35,9 +35,10 @@ def stop_frequency(spark: SparkSession, folder: str, date=DEFAULT_DATE,
 
     Also written as a point layer below ``target``, by default a new folder in the shared folder.
     """
-    freq = frequency.stop_frequency(read_feed(spark, folder), DateRange.of(date), cutoffs)
+    days = DateRange.of(date)
+    freq = frequency.stop_frequency(read_feed(spark, folder), days, cutoffs)
     return layers.keep_layer(freq.select(*STOP_COLUMNS), layers.STOP_LAYER_FIELDS,
-                             target or run_folder(spark, "stop_frequency"))
+                             target or run_folder(spark, "stop_frequency"), days=days)
 
 
 def stop_frequency_all_modes(spark: SparkSession, folder: str, date=DEFAULT_DATE,

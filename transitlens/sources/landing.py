@@ -5,8 +5,9 @@ whole CSV text in ``content``.  Per feed and member the current version is the
 row with the latest ``received_at`` (ties to the larger ``delivery_id``);
 rows without content are ignored.  Only the slim key columns are shuffled to
 pick versions; the text itself is read once, split into lines where it lies
-and the lines are spread over the cluster before parsing, so one very large
-file does not parse in a single task.
+and the lines are dealt out over the cluster before parsing, so one very large
+file does not parse in a single task.  How many tasks that takes follows from the
+amount of text: adaptive execution joins small partitions.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def current_files(feed_files: DataFrame) -> DataFrame:
     return feed_files.join(versions, "delivery_id", "left_semi")
 
 
-def split_records(files: DataFrame, spread: int | None = None) -> DataFrame:
+def split_records(files: DataFrame) -> DataFrame:
     """One row per non-blank record line of every file, with its header and parsed fields.
 
     Columns: delivery_id, feed_id, member, table, received_at, line_no (1 for
@@ -63,9 +64,8 @@ def split_records(files: DataFrame, spread: int | None = None) -> DataFrame:
                .select("delivery_id", "feed_id", "member", "table", "received_at", "header",
                        F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))
                        .alias("pos", "line"))
-               .filter(~csv_text.is_blank(F.col("line"))))
-    if spread:
-        records = records.repartition(spread, "delivery_id", "pos")
+               .filter(~csv_text.is_blank(F.col("line")))
+               .repartition("delivery_id", "pos"))
     values = csv_text.fields(F.col("line"))
     return (records
             .withColumn("line_no", (F.col("pos") + 1).cast("bigint"))
@@ -122,7 +122,7 @@ def raw_feed(feed_files: DataFrame) -> Feed:
     The text is parsed once, its lines dealt out over the cluster; all tables read the records.
     """
     spark = feed_files.sparkSession
-    records = split_records(current_files(feed_files), spark.sparkContext.defaultParallelism)
+    records = split_records(current_files(feed_files))
     records = reusable(records.filter("accepted").select("feed_id", "delivery_id", "table", "header", "values", "accepted"))
     return feed_from_frames(spark, {t: typed_rows(records, t) for t in FEED_TABLES})
 
@@ -183,7 +183,7 @@ def newer_than_landed(versions: DataFrame, log: DataFrame | None) -> DataFrame:
             .drop("held"))
 
 
-def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = None) -> DataFrame:
+def land_deliveries(feed_files: DataFrame, target: str) -> DataFrame:
     """Lands the current version of every delivered file below ``target``.
 
     Writes ``{target}/{table}`` partitioned by ``feed_id`` (a new version
@@ -203,8 +203,7 @@ def land_deliveries(feed_files: DataFrame, target: str, spread: int | None = Non
     fresh = newer_than_landed(versions, log)
     files = feed_files.join(fresh.select("delivery_id"), "delivery_id", "left_semi")
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
-    parts = spread or spark.sparkContext.defaultParallelism
-    split_records(files, parts).write.mode("overwrite").parquet(staging)
+    split_records(files).write.mode("overwrite").parquet(staging)
     records = spark.read.parquet(staging)
     for table in FEED_TABLES:
         (typed_rows(records, table, with_delivery=True).hint("rebalance", F.col("feed_id"))

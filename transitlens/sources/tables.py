@@ -129,6 +129,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), name)
 
 
+def read_station_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """An operator's own list of stops and their stations, beside the feeds; empty if there is none."""
+    path = f"{folder.rstrip('/')}/station_stops.parquet"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "feed_id string, stop_id string, parent_station string")
+    return spark.read.parquet(path).select("feed_id", "stop_id", "parent_station")
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that the calling job made itself in this run."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
