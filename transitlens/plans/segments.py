@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.windows import DEFAULT_CUTOFFS
 from transitlens.operators import segments as seg
-from transitlens.operators import shapes
+from transitlens.operators import shapes, travel_order
 from transitlens.operators.frequency import line_stop_counts
 from transitlens.operators.services import DEFAULT_DATE, DateRange
 from transitlens.plans.stops import RANGE_FIRST, RANGE_LAST
-from transitlens.session import run_folder
+from transitlens.session import reusable, run_folder
 from transitlens.sources import layers
 from transitlens.sources.tables import Feed, read_feed
 
@@ -165,3 +165,15 @@ def line_vehicle_km(spark: SparkSession, folder: str, date=DEFAULT_DATE) -> Data
     days = DateRange.of(date)
     lengths = seg.segment_lengths(seg.route_segments(feed, days))
     return seg.line_vehicle_km(lengths, line_stop_counts(feed, days, DEFAULT_CUTOFFS))
+
+
+def travel_order_segments(spark: SparkSession, folder: str, date=DEFAULT_DATE, set_aside: str | None = None) -> DataFrame:
+    """Segments of bus shapes in the order in which trips travel them, per list of stops.
+
+    Lists that don't fit their shape are written below ``set_aside``, by default a new folder in
+    the shared folder.
+    """
+    matched = reusable(travel_order.matched_lists(read_feed(spark, folder), DateRange.of(date)))
+    (matched.filter(F.col("places").isNull()).select("feed_id", "service_date", "shape_id", "stops", "ntrips")
+     .write.mode("overwrite").parquet(set_aside or run_folder(spark, "unfit_stop_lists")))
+    return travel_order.travel_order_segments(matched)

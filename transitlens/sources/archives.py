@@ -2,9 +2,10 @@
 
 Archives are listed with Spark's ``binaryFile`` source reading paths and
 modification times only.  A first pass lists the CSV members of every archive;
-members not yet in the delivery table are then spread over the cluster and read
-one at a time, so one large archive does not load in a single task.  Files are opened through
-``pyarrow.fs``, which resolves local and remote file systems from the path.
+members not yet in the delivery table are then dealt out over the cluster and read in
+blocks that end at line breaks, so neither a large archive nor a large member has to fit
+in one task.  Files are opened through ``pyarrow.fs``, which resolves local and remote file
+systems from the path.
 The result has the layout of the delivery table the landing job reads.
 """
 
@@ -28,7 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_SCHEMA = "path string, member string, received_at timestamp"
 CONTENT_SCHEMA = ("delivery_id bigint, feed_id string, archive string, member string, "
-                  "received_at timestamp, content string")
+                  "received_at timestamp, content string, line_offset long")
+# Characters of a member that a task holds at once, and a row of the table.
+BLOCK_CHARS = 16 << 20
+# A feed's archives are named for it; a date, with or without a time, tells its versions apart.
+FEED_NAME = r"(?i)^(.*?)(?:[_-][0-9]{8}(?:T[0-9]{4,6})?)?\.zip$"
 
 
 def _open(path: str):
@@ -49,13 +54,31 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"path": rec.path, "member": names, "received_at": rec.modificationTime})
 
 
+def text_blocks(text: io.TextIOBase, size: int) -> Iterator[tuple[str, int]]:
+    """(block, lines before it): the text in blocks of about ``size`` characters that end at line breaks.
+
+    Every block but the first begins with the header, so each is a file of its own.
+    """
+    header, before = text.readline(), 0
+    start = header
+    while True:
+        block = text.read(size)
+        block += text.readline() if block and not block.endswith("\n") else ""
+        if not block and before:
+            return
+        yield start + block, before
+        if not block:
+            return
+        start, before = header, before + block.count("\n")
+
+
 def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at, rec in enumerate(batch.itertuples(index=False)):
             with _open(rec.path) as handle, zipfile.ZipFile(handle) as archive, \
                     archive.open(rec.member) as member:
-                text = io.TextIOWrapper(member, encoding="utf-8", newline="").read()
-            yield batch.iloc[at:at + 1].drop(columns="path").assign(content=text)
+                for text, lines in text_blocks(io.TextIOWrapper(member, encoding="utf-8", newline=""), BLOCK_CHARS):
+                    yield batch.iloc[at:at + 1].drop(columns="path").assign(content=text, line_offset=lines)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +90,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
             .select("path", "modificationTime"))
 
 
-def list_members(spark: SparkSession, folder: str) -> DataFrame:
+def list_members(spark: SparkSession, folder: str, feed_name: str = FEED_NAME) -> DataFrame:
     """One row per CSV member of every archive, without its text.
 
-    ``feed_id`` is the archive's folder below ``folder`` and its name before the first
-    underscore, so ``berlin/gtfs.zip`` is the feed ``berlin/gtfs``.  ``delivery_id`` is a
+    ``feed_id`` is the first group of ``feed_name`` in the archive's path below ``folder``: by
+    default all but a date at the end, so ``berlin/gtfs_20231109.zip`` is the feed ``berlin/gtfs``.  ``delivery_id`` is a
     hash of the archive's path and modification time and of the member's path in it: a
     replaced archive is a new delivery of the same feed.
     """
@@ -81,22 +104,26 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
     inside = F.when(path.startswith(f"{base}/"), path.substr(F.lit(len(base) + 2), F.length(path))).otherwise(path)
     return list_archives(spark, folder).mapInPandas(_members, MEMBER_SCHEMA).select(
         F.xxhash64("path", "received_at", "member").alias("delivery_id"),
-        F.regexp_extract(inside, r"(?i)^((?:.*/)?[^/][^/_]*)(?:_[^/]*)?\.zip$", 1).alias("feed_id"),
+        F.regexp_extract(inside, feed_name, 1).alias("feed_id"),
         F.substring_index("path", "/", -1).alias("archive"), "member", "received_at", "path")
 
 
-def read_members(members: DataFrame, spread: int | None = None) -> DataFrame:
-    """Adds the text of each member from ``list_members``."""
-    parts = spread or members.sparkSession.sparkContext.defaultParallelism
+def read_members(members: DataFrame) -> DataFrame:
+    """Adds the text of each member from ``list_members``, a long one in several rows.
+
+    ``line_offset`` counts the lines of the member before a row's own, its header left out.
+    """
+    # a task per member or few: their texts are many times larger than these rows
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return members.repartition(parts, "delivery_id").mapInPandas(_contents, CONTENT_SCHEMA)
 
 
-def ingest_archives(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def ingest_archives(spark: SparkSession, folder: str, target: str, feed_name: str = FEED_NAME) -> DataFrame:
     """Appends deliveries not seen before to the delivery table at ``target``.
 
     Running again over the same folder reads no text and adds nothing.  Returns the table.
     """
-    members = list_members(spark, folder)
+    members = list_members(spark, folder, feed_name)
     if path_exists(spark, target):
         members = members.join(spark.read.parquet(target).select("delivery_id"), "delivery_id", "left_anti")
     read_members(members).write.mode("append").parquet(target)

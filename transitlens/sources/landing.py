@@ -53,26 +53,28 @@ def split_records(files: DataFrame) -> DataFrame:
     """One row per non-blank record line of every file, with its header and parsed fields.
 
     Columns: delivery_id, feed_id, member, table, received_at, line_no (1 for
-    the first line after the header), line, header, values, accepted.
+    the first line after the header), line, header, values, accepted.  A file may come in
+    several rows, each with the header and a ``line_offset``.
     """
+    offset = F.col("line_offset") if "line_offset" in files.columns else F.lit(0)
     with_lines = (files
-                  .select("delivery_id", "feed_id", "member", "received_at",
+                  .select("delivery_id", "feed_id", "member", "received_at", offset.alias("line_offset"),
                           member_table(F.col("member")).alias("table"),
                           csv_text.lines(F.col("content")).alias("lines"))
                   .withColumn("header", csv_text.header_names(F.col("lines")[0])))
     records = (with_lines
-               .select("delivery_id", "feed_id", "member", "table", "received_at", "header",
+               .select("delivery_id", "feed_id", "member", "table", "received_at", "header", "line_offset",
                        F.posexplode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))
                        .alias("pos", "line"))
                .filter(~csv_text.is_blank(F.col("line")))
-               .repartition("delivery_id", "pos"))
+               .repartition("delivery_id", "line_offset", "pos"))
     values = csv_text.fields(F.col("line"))
     return (records
-            .withColumn("line_no", (F.col("pos") + 1).cast("bigint"))
+            .withColumn("line_no", (F.col("line_offset") + F.col("pos") + 1).cast("bigint"))
             .withColumn("ok", csv_text.well_formed(F.col("line")))
             .withColumn("values", F.when(F.col("ok"), values))
             .withColumn("accepted", F.col("ok") & (F.size("values") == F.size("header")))
-            .drop("pos", "ok"))
+            .drop("pos", "ok", "line_offset"))
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:

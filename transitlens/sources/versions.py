@@ -25,7 +25,7 @@ def version_changes(feed_files: DataFrame) -> DataFrame:
     """
     files = feed_files.filter(F.col("content").isNotNull() & member_table(F.col("member")).isin(FEED_TABLES))
     order = W.partitionBy(*VERSION_KEYS).orderBy("received_at", "delivery_id")
-    versions = (files.select(*VERSION_KEYS, "received_at", "delivery_id")
+    versions = (files.select(*VERSION_KEYS, "received_at", "delivery_id").distinct()
                 .withColumn("version", F.row_number().over(order))
                 .withColumn("previous_delivery_id", F.lag("delivery_id").over(order)).drop("received_at"))
     records = (split_records(files).filter("accepted")
