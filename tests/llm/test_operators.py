@@ -214,6 +214,25 @@ def test_host_template_without_telling_names(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story {i} about {i * i}" for i in range(8)} | {99: ""}
 
 
+def test_names_of_text_elements_drop_nothing():
+    page = ('<article><h2 class="article-header">Title</h2><p class="share-price">Shares rose.</p><p>Text.</p>'
+            '<div class="share-price">9 %</div><div class="share-buttons">Send</div></article>')
+    assert html_text.main_text(page) == "Title\nShares rose.\nText.\n9 %"
+
+
+def test_template_alone_finds_the_article(spark):
+    """Made-up pages whose names say nothing: menus, a changing line beside the article, and its paragraphs."""
+    def page(i):
+        story = "".join(f"<p>Part {k} of story {i} about {i * k}</p>" for k in range(3 + i % 3))
+        return (f'<body><div class="a"><ul>{"".join(f"<li><a href=/{k}>Go {k}</a>" for k in range(4 + i % 2))}</ul></div>'
+                f'<div class="b">Buy {i}</div><div class="c"><h1>Story {i}</h1>{story}</div><div class="d">All rights</div>')
+
+    rows = [(i, "https://plain.example/x", page(i)) for i in range(9)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"].split("\n") for r in found} == {
+        i: [f"Story {i}", *(f"Part {k} of story {i} about {i * k}" for k in range(3 + i % 3))] for i in range(9)}
+
+
 def test_host_template_in_articles_and_copies(spark):
     """Made-up pages: a line that every article repeats goes, and copies of one page keep their text."""
     article = '<body><script>id={0}</script><article><h1>Title {0}</h1><p>Story {0} about {1}</p><div>Write to us</div></article>'
@@ -288,7 +307,7 @@ def test_columns_with_clashing_names_do_no_harm(spark):
     names = ["share", "first_rank", "rank", "places", "place", "offset"]
     packed = packing.pack(clashing(*names).withColumn("length", F.lit(5).cast("long")), ["doc_id"]).collect()
     assert sorted(r["offset"] for r in packed) == [0, 5, 10] and all(r["rank"] == r["place"] == "own" for r in packed)
-    pages = clashing("page_host", "page_slots", "url", "host").withColumn("html", F.lit("<p>x</p>"))
+    pages = clashing("page_host", "page_article", "page_slots", "url", "host").withColumn("html", F.lit("<p>x</p>"))
     assert {(r["text"], r["page_host"], r["page_slots"]) for r in html_text.extract(pages).collect()} == {("x", "own", "own")}
 
 
