@@ -3,24 +3,37 @@
 The format follows the public ESRI Shapefile technical description: a ``.shp``
 of geometries, a ``.shx`` index of record offsets, a dBase III ``.dbf``
 attribute table (field names of at most 10 characters), a ``.prj`` with the
-coordinate system and a ``.cpg`` naming the text encoding.  Each Spark task
-writes one set per feed and date present in its partition, named after the
-partition number, so a retried task rewrites its own files.  A text longer than
-an attribute can hold goes on in further attributes (``BusNum``, ``BusNum_2``, ...).
+coordinate system and a ``.cpg`` naming the text encoding.  A text longer than an attribute
+can hold goes on in further attributes (``BusNum``, ``BusNum_2``, ...).
+
+The sets are written by a data source of Spark's own: ``df.write.format("shapefile")``.  What a
+file's header has to say, such as its length and extent, comes along with the rows, so tasks
+send each record to its file at once and hold none.  Tasks write into a folder of the run;
+only when all have ended are the files moved to their places, so a failed task or job leaves
+nothing.  Files are opened through ``pyarrow.fs``, which knows the store from the path.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import struct
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from pyspark import cloudpickle
+from transitlens.session import reusable
 
 # Executors run this module's functions; they travel with each task, so workers
 # need no installed copy of the package.
@@ -43,19 +56,14 @@ def _header(shape_type: int, length_words: int, bbox: Sequence[float]) -> bytes:
             + struct.pack("<8d", *bbox, 0.0, 0.0, 0.0, 0.0))
 
 
-def _bbox(points: Sequence[tuple[float, float]]) -> tuple[float, float, float, float]:
-    xs = [p[0] for p in points]
-    ys = [p[1] for p in points]
-    return min(xs), min(ys), max(xs), max(ys)
-
-
 def _content(shape_type: int, points: Sequence[tuple[float, float]]) -> bytes:
     if not points:
         return struct.pack("<i", 0)
     if shape_type == POINT:
         return struct.pack("<i2d", POINT, *points[0])
     flat = [c for p in points for c in p]
-    return (struct.pack("<i4d2i", POLYLINE, *_bbox(points), 1, len(points)) + struct.pack("<i", 0)
+    xs, ys = flat[0::2], flat[1::2]
+    return (struct.pack("<i4d2i", POLYLINE, min(xs), min(ys), max(xs), max(ys), 1, len(points)) + struct.pack("<i", 0)
             + struct.pack(f"<{len(flat)}d", *flat))
 
 
@@ -89,23 +97,6 @@ def text_pieces(value) -> list[bytes]:
     return [*pieces, raw]
 
 
-def spread_texts(fields: Sequence[tuple[str, str]], records: Sequence[Sequence]) -> tuple[list, list]:
-    """Attributes and records with as many attributes per text as its longest value needs."""
-    wide, columns = [], []
-    for at, (name, dtype) in enumerate(fields):
-        values = [row[at] for row in records]
-        if field_spec(dtype)[0] != "C":
-            wide.append((name, dtype))
-            columns.append(values)
-            continue
-        pieces = [text_pieces(v) for v in values]
-        for part in range(max(map(len, pieces), default=1)):
-            suffix = f"_{part + 1}" if part else ""
-            wide.append((name[:10 - len(suffix)] + suffix, dtype))
-            columns.append([p[part] if part < len(p) else None for p in pieces])
-    return wide, list(zip(*columns, strict=True))
-
-
 def field_spec(dtype: str) -> tuple[str, int, int]:
     """dBase kind, width and decimals for a Spark simple type name."""
     if dtype in ("bigint", "int", "smallint", "tinyint"):
@@ -117,42 +108,178 @@ def field_spec(dtype: str) -> tuple[str, int, int]:
     return "C", TEXT_WIDTH, 0
 
 
-def write_set(stem: str, shape_type: int, contents: Sequence[bytes],
-              fields: Sequence[tuple[str, str]], records: Sequence[Sequence]) -> None:
-    """Writes ``stem``.shp/.shx/.dbf/.prj/.cpg for the given encoded geometries and attribute rows."""
-    fields, records = spread_texts(fields, records)
-    names = [n for n, _ in fields]
-    if any(len(n) > 10 for n in names) or len(set(names)) != len(names):
-        raise ValueError(f"attribute names must be unique and at most 10 characters: {names}")
-    corners = [struct.unpack_from("<2d" if shape_type == POINT else "<4d", c, 4) for c in contents if len(c) > 4]
-    bbox = _bbox([c[i:i + 2] for c in corners for i in range(0, len(c), 2)] or [(0.0, 0.0)])
-    shp_len = 50 + sum(4 + len(c) // 2 for c in contents)
-    with open(f"{stem}.shp", "wb") as shp, open(f"{stem}.shx", "wb") as shx:
-        shp.write(_header(shape_type, shp_len, bbox))
-        shx.write(_header(shape_type, 50 + 4 * len(contents), bbox))
-        offset = 50
-        for i, c in enumerate(contents, start=1):
-            shp.write(struct.pack(">2i", i, len(c) // 2) + c)
-            shx.write(struct.pack(">2i", offset, len(c) // 2))
-            offset += 4 + len(c) // 2
-    specs = [field_spec(t) for _, t in fields]
-    record_len = 1 + sum(w for _, w, _ in specs)
-    if record_len > 65535 or len(fields) > 255:
-        raise ValueError(f"texts too long for an attribute table: {len(fields)} attributes, {record_len} bytes a row")
-    today = dt.date.today()
-    with open(f"{stem}.dbf", "wb") as dbf:
-        dbf.write(struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day,
-                              len(records), 32 + 32 * len(fields) + 1, record_len))
-        for (name, _), (kind, width, dec) in zip(fields, specs):
-            dbf.write(_dbf_field(name, kind, width, dec))
-        dbf.write(b"\r")
-        for row in records:
-            dbf.write(b" " + b"".join(_dbf_value(v, k, w, d) for v, (k, w, d) in zip(row, specs)))
-        dbf.write(b"\x1a")
-    with open(f"{stem}.prj", "w", encoding="ascii") as prj:
-        prj.write(WGS84_PRJ)
-    with open(f"{stem}.cpg", "w", encoding="ascii") as cpg:
-        cpg.write("UTF-8")
+def attribute_names(name: str, parts: int) -> list[str]:
+    """Names of a text's attributes, with the part at the end of all but the first."""
+    suffixes = ["", *(f"_{part}" for part in range(2, parts + 1))]
+    return [name[:10 - len(suffix)] + suffix for suffix in suffixes]
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path in it; a path without a scheme is a mounted folder."""
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
+class SetFiles:
+    """The five files of one set, written record by record.
+
+    ``header`` has the set's number of records, the 16-bit words of its geometries with their
+    record heads, its extent, and for each field how many attributes it needs.
+    """
+
+    def __init__(self, store: fs.FileSystem, stem: str, shape_type: int, fields: Sequence[tuple[str, str]], header: Row):
+        self.shape_type, self.written, self.offset = shape_type, 0, 50
+        names = [n for (name, _), parts in zip(fields, header["parts"], strict=True) for n in attribute_names(name, parts)]
+        if any(len(n) > 10 for n in names) or len(set(names)) != len(names):
+            raise ValueError(f"attribute names must be unique and at most 10 characters: {names}")
+        self.specs = [(field_spec(dtype), parts) for (_, dtype), parts in zip(fields, header["parts"], strict=True)]
+        every = [spec for spec, parts in self.specs for _ in range(parts)]
+        record = 1 + sum(width for _, width, _ in every)
+        if record > 65535 or len(every) > 255:
+            raise ValueError(f"texts too long for an attribute table: {len(every)} attributes, {record} bytes a row")
+        self.shp, self.shx, self.dbf = (store.open_output_stream(f"{stem}.{end}") for end in ("shp", "shx", "dbf"))
+        extent = [header[c] or 0.0 for c in ("min_x", "min_y", "max_x", "max_y")]
+        self.shp.write(_header(shape_type, 50 + header["words"], extent))
+        self.shx.write(_header(shape_type, 50 + 4 * header["records"], extent))
+        today = dt.date.today()
+        self.dbf.write(struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day, header["records"],
+                                   32 + 32 * len(every) + 1, record)
+                       + b"".join(_dbf_field(n, *spec) for n, spec in zip(names, every, strict=True)) + b"\r")
+        for end, text in (("prj", WGS84_PRJ), ("cpg", "UTF-8")):
+            with store.open_output_stream(f"{stem}.{end}") as file:
+                file.write(text.encode("ascii"))
+
+    def add(self, points: Sequence[tuple[float, float]], values: Sequence) -> None:
+        content = _content(self.shape_type, points)
+        self.written += 1
+        words = len(content) // 2
+        self.shp.write(struct.pack(">2i", self.written, words) + content)
+        self.shx.write(struct.pack(">2i", self.offset, words))
+        self.offset += 4 + words
+        cells = [b" "]
+        for value, (spec, parts) in zip(values, self.specs, strict=True):
+            if spec[0] == "C":
+                pieces = text_pieces(value)
+                cells += [_dbf_value(pieces[i] if i < len(pieces) else None, *spec) for i in range(parts)]
+            else:
+                cells.append(_dbf_value(value, *spec))
+        self.dbf.write(b"".join(cells))
+
+    def close(self) -> None:
+        self.dbf.write(b"\x1a")
+        for file in (self.shp, self.shx, self.dbf):
+            file.close()
+
+
+def _points(geometry) -> list[tuple[float, float]]:
+    """Vertices of a point or line; none if it is null or any coordinate is."""
+    if geometry is None:
+        return []
+    points = [(p["x"], p["y"]) for p in ([geometry] if isinstance(geometry, Row) else geometry)]
+    return [] if any(c is None for p in points for c in p) else points
+
+
+@dataclass
+class WrittenSets(WriterCommitMessage):
+    """(feed, date, set number, stem in the run's folder, records) of what a task wrote."""
+
+    sets: list[tuple[str, dt.date, int, str, int]]
+
+
+class ShapefileWriter(DataSourceWriter):
+    def __init__(self, schema: T.StructType, target: str, shape_type: int):
+        self.target, self.shape_type = target, shape_type
+        own = {"feed_id", "service_date", "set_no", "header", "geometry"}
+        self.fields = [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in own]
+        self.run = f"_unfinished-{uuid.uuid4().hex}"
+
+    def write(self, iterator: Iterator[Row]) -> WrittenSets:
+        store, base = open_store(self.target)
+        folder = f"{base}/{self.run}/{TaskContext.get().taskAttemptId()}"
+        store.create_dir(folder)
+        sets, files, current = [], None, None
+        for row in iterator:
+            key = (row["feed_id"], row["service_date"], row["set_no"])
+            if key != current:
+                if files:
+                    files.close()
+                current, stem = key, f"{folder}/{len(sets)}"
+                files = SetFiles(store, stem, self.shape_type, self.fields, row["header"])
+                sets.append((*key, stem, row["header"]["records"]))
+            files.add(_points(row["geometry"]), [row[name] for name, _ in self.fields])
+        if files:
+            files.close()
+        return WrittenSets(sets)
+
+    def commit(self, messages: list[WrittenSets | None]) -> None:
+        store, base = open_store(self.target)
+        listed = []
+        for feed, day, number, stem, records in (s for m in messages if m for s in m.sets):
+            folder = f"{base}/feed_id={quote(feed, safe=' ')}/service_date={day}"
+            store.create_dir(folder)
+            for end in ("shp", "shx", "dbf", "prj", "cpg"):
+                store.move(f"{stem}.{end}", f"{folder}/part-{number:05d}.{end}")
+            scheme = self.target.partition("://")[0] + "://" if not isinstance(store, fs.LocalFileSystem) else ""
+            listed.append({"feed_id": feed, "service_date": day, "path": f"{scheme}{folder}/part-{number:05d}.shp", "records": records})
+        store.create_dir(f"{base}/_sets")
+        kinds = pa.schema([("feed_id", pa.string()), ("service_date", pa.date32()), ("path", pa.string()), ("records", pa.int64())])
+        pq.write_table(pa.Table.from_pylist(listed, kinds), f"{base}/_sets/sets.parquet", filesystem=store)
+        self._leave(store, base)
+
+    def abort(self, messages: list[WrittenSets | None]) -> None:
+        self._leave(*open_store(self.target))
+
+    def _leave(self, store: fs.FileSystem, base: str) -> None:
+        """Deletes the folder that this run made for its tasks."""
+        if store.get_file_info(f"{base}/{self.run}").type != fs.FileType.NotFound:
+            store.delete_dir(f"{base}/{self.run}")
+
+
+class ShapefileSource(DataSource):
+    """Spark data source ``shapefile``; ``write_sets`` prepares the rows it needs."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "shapefile"
+
+    def writer(self, schema: T.StructType, overwrite: bool) -> ShapefileWriter:
+        return ShapefileWriter(schema, self.options["path"], int(self.options["shape_type"]))
+
+
+@F.pandas_udf(T.IntegerType())
+def _parts(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: len(text_pieces(text)))
+
+
+def write_sets(layer: DataFrame, target: str, shape_type: int) -> DataFrame:
+    """Writes a layer with feed_id, service_date and geometry as sets below ``target``; returns their list.
+
+    One set per feed and date; only what exceeds the size a set can have goes on in further ones.
+    A set that is already there is replaced.
+    """
+    spark, keys = layer.sparkSession, ["feed_id", "service_date"]
+    spark.dataSource.register(ShapefileSource)
+    layer = reusable(layer)
+    fields = [f for f in layer.schema.fields if f.name not in (*keys, "geometry")]
+    points = F.array("geometry") if shape_type == POINT else F.col("geometry")
+    whole = F.coalesce(F.forall(points, lambda p: p["x"].isNotNull() & p["y"].isNotNull()) & (F.size(points) > 0), F.lit(False))
+    words = F.when(~whole, 6).when(F.lit(shape_type == POINT), 14).otherwise(28 + 8 * F.size(points))
+    rows = layer.withColumns({"words": words.cast("long"), "xs": F.when(whole, F.transform(points, lambda p: p["x"])),
+                              "ys": F.when(whole, F.transform(points, lambda p: p["y"]))})
+    bytes_held = F.sum(2 * F.col("words") + TEXT_WIDTH * len(fields))
+    sets = rows.groupBy(*keys).agg(F.ceil(bytes_held / SET_BYTES).alias("sets"))
+    rows = rows.join(sets, keys).withColumn("set_no", F.pmod(F.xxhash64(*[f.name for f in fields]), "sets").cast("int"))
+    parts = [F.max(_parts(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(1) for f in fields]
+    header = F.struct(F.count("*").alias("records"), F.sum("words").alias("words"), F.array(*parts).alias("parts"),
+                      *[each(of(axis)).alias(name) for name, each, of, axis in (
+                          ("min_x", F.min, F.array_min, "xs"), ("min_y", F.min, F.array_min, "ys"),
+                          ("max_x", F.max, F.array_max, "xs"), ("max_y", F.max, F.array_max, "ys"))])
+    headers = rows.groupBy(*keys, "set_no").agg(header.alias("header"))
+    (rows.join(headers, [*keys, "set_no"]).select(*keys, "set_no", "header", "geometry", *[f.name for f in fields])
+     .repartition(*keys, "set_no").sortWithinPartitions(*keys, "set_no")
+     .write.format("shapefile").mode("append").option("shape_type", str(shape_type)).save(target))
+    return spark.read.parquet(f"{target}/_sets")
 
 
 def read_set(stem: str) -> tuple[list[list[tuple[float, float]]], list[str], list[list]]:
@@ -203,53 +330,3 @@ def read_set(stem: str) -> tuple[list[list[tuple[float, float]]], list[str], lis
                     row.append(cell.decode("utf-8").rstrip(" "))
             rows.append(row)
     return geometries, [f[0] for f in fields], rows
-
-
-def partition_writer(target: str, shape_type: int, fields: Sequence[tuple[str, str]],
-                     geometry: str = "geometry"):
-    """A ``mapInPandas`` function writing one set per feed and date of each partition.
-
-    Input batches hold ``feed_id``, ``service_date``, ``geometry`` and the
-    attribute fields; rows of one feed and date are contiguous because the
-    caller sorts within partitions.  Yields one row per written set.
-    """
-
-    def points(value) -> list[tuple[float, float]]:
-        if value is None:
-            return []
-        if isinstance(value, dict):
-            return [(float(value["x"]), float(value["y"]))]
-        return [(float(p["x"]), float(p["y"])) for p in value]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        names = [n for n, _ in fields]
-        current, geoms, rows, written, held = None, [], [], [], 0
-
-        def flush():
-            if current is None:
-                return
-            feed, day = current
-            folder = os.path.join(target, f"feed_id={quote(feed, safe=' ')}", f"service_date={day}")
-            os.makedirs(folder, exist_ok=True)
-            stem = os.path.join(folder, f"part-{part:05d}-{len(written)}")
-            write_set(stem, shape_type, geoms, fields, rows)
-            written.append({"feed_id": feed, "service_date": day, "path": stem + ".shp",
-                            "records": len(rows)})
-
-        for batch in batches:
-            for rec in batch.itertuples(index=False):
-                row = rec._asdict()
-                key = (row["feed_id"], row["service_date"])
-                if key != current or held > SET_BYTES:
-                    flush()
-                    current, geoms, rows, held = key, [], [], 0
-                geoms.append(_content(shape_type, points(row[geometry])))
-                rows.append([row[n] for n in names])
-                held += len(geoms[-1]) + TEXT_WIDTH * len(names)
-        flush()
-        yield pd.DataFrame(written, columns=["feed_id", "service_date", "path", "records"])
-
-    return run
