@@ -311,6 +311,34 @@ def test_columns_with_clashing_names_do_no_harm(spark):
     assert {(r["text"], r["page_host"], r["page_slots"]) for r in html_text.extract(pages).collect()} == {("x", "own", "own")}
 
 
+def test_found_numbers_lead_to_others(spark):
+    """Made-up numbers: seeds give away one context, values found there another one."""
+    texts = [f"phone +1 375 555 4{i} now" for i in range(100, 220)]
+    texts += [f"phone 030 555 12{i} or" for i in range(10, 20)] + [f"dial 030 555 12{i} or" for i in range(10, 20)]
+    texts += ["dial (030) 555 9999, please", "phone 030-555-1234 now", "it took 120 300 450 days", "mail joe(at)example.org now"]
+    texts += [f"mail a{i}@example.org now" for i in range(5)]
+    found = pii.find(spark.createDataFrame([(t,) for t in texts], "text string")) \
+        .select("text", F.transform("spans", lambda s: s["value"]).alias("values")).collect()
+    values = {r["text"]: r["values"] for r in found}
+    assert values["phone 030 555 1210 or"] == values["dial 030 555 1210 or"] == ["030 555 1210"]
+    assert values["dial (030) 555 9999, please"] == ["(030) 555 9999"] and values["phone 030-555-1234 now"] == ["030-555-1234"]
+    assert values["it took 120 300 450 days"] == [] and values["mail joe(at)example.org now"] == ["joe(at)example.org"]
+
+
+def test_places_of_many_finds_in_a_long_text(spark):
+    """Made-up addresses, enough of them to fill several blocks and chunks."""
+    text = "".join(f"é{i} u{i}@example.org 😀 10.0.{i % 256}.{i % 300}, " for i in range(900))
+    row = pii.find(spark.createDataFrame([(text,)], "text string")) \
+        .withColumn("clean", pii.redact(F.col("text"), F.col("rule_spans"))).first()
+    want = sorted([(m.start(), "email", m.end()) for m in re.finditer(r"u\d+@example\.org", text)]
+                  + [(m.start(), "ip", m.end()) for m in re.finditer(r"\d+\.\d+\.\d+\.\d+", text) if int(m[0].split(".")[3]) < 256])
+    assert [(s["start"], s["kind"], s["end"]) for s in row["rule_spans"]] == want
+    clean = text
+    for start, kind, end in reversed(want):
+        clean = f"{clean[:start]}<{kind}>{clean[end:]}"
+    assert row["clean"] == clean
+
+
 def test_training_rows_hold_out_a_quarter(docs):
     from transitlens.llm.queries import training_rows
 
