@@ -33,6 +33,9 @@ from transitlens.session import reusable
 # different pages of a host from which on its template is trusted
 TEMPLATE_PAGES = 5
 
+# templates of up to this many bytes together go to every task; more of them meet their pages in a join
+BROADCAST_BYTES = 16 << 20
+
 # elements without text to read, and those that stand around an article
 NEVER_TEXT = frozenset("head title form button select textarea menu dialog iframe object svg noscript template".split())
 AROUND = frozenset("nav footer aside".split())
@@ -248,9 +251,11 @@ def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html"
     own_host, own_article, own_slots, own_fixed = unused(pages, "page_host", "page_article", "page_slots", "page_fixed")
     host = F.coalesce(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     known = reusable(host_template(pages.select(host.alias("host"), html_column), html_column))
+    held = F.octet_length(F.concat_ws(" ", "host", "article", "slots")) + 8 * F.size("fixed")
+    small = (known.agg(F.sum(held)).first()[0] or 0) <= BROADCAST_BYTES
     others = [c for c in pages.columns if c != html_column]
     joined = pages.withColumn(own_host, host).join(
-        known.withColumnsRenamed({"host": own_host, "article": own_article, "slots": own_slots, "fixed": own_fixed}),
+        (F.broadcast(known) if small else known).withColumnsRenamed({"host": own_host, "article": own_article, "slots": own_slots, "fixed": own_fixed}),
         own_host, "left").select(*others, html_column, own_article, own_slots, own_fixed)
     schema = pages.select(*others).schema.add(text_column, StringType())
 
