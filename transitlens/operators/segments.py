@@ -138,11 +138,14 @@ def route_segments(feed: Feed, days: DateRange,
     Stops of all patterns on a shape are ordered by measure (ties by
     stop_sequence, route_id, direction_id, stop_id, nulls first) and each is
     paired with the next; the last has no segment.  The window runs on slim
-    rows; the path is cut afterwards from the shape's vertices.
+    rows; the path is cut afterwards from the shape's vertices.  Running trips and polylines are
+    needed twice each and are worked out once.
     """
-    trips = shaped_trips(feed, days, route_types)
+    trips = reusable(shaped_trips(feed, days, route_types)
+                     .select("feed_id", "service_date", "trip_id", "shape_id", "route_id", "route_short_name",
+                             "direction_id").distinct())
     patterns = pattern_ids(feed, trips)
-    lines = used_lines(feed, trips)
+    lines = reusable(used_lines(feed, trips))
     stops = canonical_stops(feed.stops)
     snapped = snap_stops(patterns, stops, lines).join(
         stops.select("feed_id", "stop_id", "stop_name"), ["feed_id", "stop_id"])
@@ -216,7 +219,7 @@ def line_frequency(feed: Feed, days: DateRange, cutoffs: Sequence[float] = DEFAU
     windows = window_table(cutoffs)
     if segments is None:
         segments = reusable(route_segments(feed, days, route_types))
-    counts = line_stop_counts(feed, days, cutoffs, route_types)
+    counts = reusable(line_stop_counts(feed, days, cutoffs, route_types))
     per_line = segment_frequency(segments, counts)
     totals = segment_totals(per_line, segments, window_length_s(F.col("window_idx"), windows))
     return per_line, totals, windows

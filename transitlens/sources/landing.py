@@ -238,14 +238,15 @@ def read_landed(spark, target: str) -> Feed:
     still hides the rows of the version it replaced.
     """
     log = _read_if_present(spark, f"{target}/{VERSIONS}")
+    # every table needs the current versions, so they are worked out once
+    versions = None if log is None else reusable(
+        current_of(log).select("feed_id", "delivery_id", member_table(F.col("member")).alias("table")))
 
     def load(table: str) -> DataFrame:
         path = f"{target}/{table}"
-        if log is None or not path_exists(spark, path):
+        if versions is None or not path_exists(spark, path):
             return empty_table(spark, table)
-        current = (current_of(log)
-                   .filter(member_table(F.col("member")) == table)
-                   .select("feed_id", "delivery_id"))
+        current = versions.filter(F.col("table") == table).select("feed_id", "delivery_id")
         # with the types given, a feed id like 007 is not read as a number
         schema = table_schema(table).add("delivery_id", T.LongType())
         rows = spark.read.schema(schema).parquet(path).join(current, ["feed_id", "delivery_id"], "left_semi")
