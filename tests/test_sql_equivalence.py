@@ -16,6 +16,7 @@ CASES = {
     "stop_time_seconds": (service.stop_time_seconds, service_sql.STOP_TIME_SECONDS_SQL),
     "stop_visits": (service.stop_visits, service_sql.STOP_VISITS_SQL),
     "calendar_coverage": (service.calendar_coverage, service_sql.CALENDAR_COVERAGE_SQL),
+    "service_day_kinds": (service.service_day_kinds, service_sql.SERVICE_DAY_KINDS_SQL),
     "stop_frequency": (stops.stop_frequency, stops_sql.STOP_FREQUENCY_SQL),
     "stop_frequency_all_modes": (stops.stop_frequency_all_modes, stops_sql.STOP_FREQUENCY_ALL_MODES_SQL),
     "stop_frequency_windows": (stops.stop_frequency_windows, stops_sql.STOP_FREQUENCY_WINDOWS_SQL),

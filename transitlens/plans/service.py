@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions.windows import DEFAULT_CUTOFFS
-from transitlens.operators import services, trips, visits
+from transitlens.operators import day_kinds, services, trips, visits
 from transitlens.operators.services import DEFAULT_DATE, DateRange
 from transitlens.sources.tables import read_feed
 
@@ -76,3 +76,8 @@ def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
             .select("feed_id", "first_service_date", "last_service_date", "service_days",
                     (F.datediff("last_service_date", "first_service_date") + 1
                      - F.col("service_days")).cast("bigint").alias("gap_days")))
+
+
+def service_day_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of every feed on which the same trips run, to compute each layer once per kind of day."""
+    return day_kinds.service_day_kinds(read_feed(spark, folder))

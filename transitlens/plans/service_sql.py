@@ -148,3 +148,33 @@ SELECT feed_id, min(service_date) AS first_service_date, max(service_date) AS la
        count(*) AS service_days,
        CAST(date_diff('day', min(service_date), max(service_date)) + 1 - count(*) AS BIGINT) AS gap_days
 FROM served GROUP BY feed_id"""
+
+# Lists the trips of every date in full and groups the dates by that list.
+SERVICE_DAY_KINDS_SQL = """WITH
+bounds AS (
+  SELECT feed_id, min(d) AS lo, max(d) AS hi FROM (
+    SELECT feed_id, try_strptime(start_date, '%Y%m%d') AS d FROM calendar UNION ALL
+    SELECT feed_id, try_strptime(end_date, '%Y%m%d') FROM calendar UNION ALL
+    SELECT feed_id, try_strptime(date, '%Y%m%d') FROM calendar_dates) GROUP BY feed_id),
+fd AS (
+  SELECT b.feed_id, CAST(g.d AS DATE) AS service_date, strftime(g.d, '%Y%m%d') AS date_key, isodow(g.d) AS dow
+  FROM bounds b, LATERAL (SELECT unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS d) g),
+exc AS (
+  SELECT x.feed_id, d.service_date, x.service_id, x.exception_type
+  FROM calendar_dates x JOIN fd d ON d.feed_id = x.feed_id AND x.date = d.date_key),
+active AS (
+  SELECT r.* FROM (
+    SELECT c.feed_id, d.service_date, c.service_id
+    FROM calendar c JOIN fd d ON d.feed_id = c.feed_id AND d.date_key BETWEEN c.start_date AND c.end_date
+    WHERE CASE d.dow WHEN 1 THEN c.monday WHEN 2 THEN c.tuesday WHEN 3 THEN c.wednesday
+          WHEN 4 THEN c.thursday WHEN 5 THEN c.friday WHEN 6 THEN c.saturday ELSE c.sunday END
+    UNION SELECT feed_id, service_date, service_id FROM exc WHERE exception_type = 1) r
+  WHERE NOT EXISTS (SELECT 1 FROM exc x WHERE x.exception_type = 2 AND x.feed_id = r.feed_id
+                    AND x.service_date = r.service_date AND x.service_id = r.service_id)),
+running AS (
+  SELECT a.feed_id, a.service_date, list_sort(list(DISTINCT t.trip_id)) AS trips
+  FROM active a JOIN trips t ON t.feed_id = a.feed_id AND t.service_id = a.service_id
+  GROUP BY a.feed_id, a.service_date)
+SELECT feed_id, min(service_date) AS first_date, list_sort(list(service_date)) AS dates,
+       count(*) AS n_dates, CAST(len(trips) AS BIGINT) AS ntrips
+FROM running GROUP BY feed_id, trips"""
