@@ -199,6 +199,33 @@ def test_no_link_across_cell_borders_is_lost(spark):
     assert found == {i: n for i, n in enumerate(((unit @ unit.T >= 0.9).sum(1) - 1).tolist()) if n}
 
 
+def test_components_follow_every_link(spark):
+    """Made-up chains of vectors, whose middle link joins two pairs of smaller ids."""
+    chain = {1: 0, 3: 20, 4: 40, 2: 60}
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))]) for i, d in chain.items()]
+    found = vector_groups.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["id"]: (r["n_links"], r["component"]) for r in found} == {1: (1, 1), 3: (2, 1), 4: (2, 1), 2: (1, 1)}
+
+    # random vectors against plain search
+    draw = np.random.default_rng(3)
+    data = draw.normal(size=(400, 6))
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    label = np.arange(len(data))
+    for _ in label:
+        label = np.array([label[row].min() for row in linked])
+    found = vector_groups.link_vectors(
+        spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert {r["id"]: r["component"] for r in found} == {
+        i: c for i, c in enumerate(label.tolist()) if linked[i].sum() > 1}
+
+
+def test_a_cosine_of_exactly_the_least_links():
+    rows = np.array([[9.0, 3, 3, 1], [9, 1, 3, 3], [8.99, 3, 3, 1]])
+    axis = np.array([[1.0, 0, 0, 0], [7, 0, 0, 0]])
+    assert vector_groups.alike(rows, axis, 0.9).tolist() == [[True, True], [True, True], [False, False]]
+
+
 def test_article_text():
     page = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one\n <b>two</b><p>3 < 4</p>'

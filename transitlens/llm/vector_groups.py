@@ -59,6 +59,37 @@ def spherical_means(vectors: np.ndarray, cells: int, rounds: int = 8, seed: int
     return centres
 
 
+def alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` have a cosine of ``least`` or more.
+
+    Products of unit vectors carry rounding errors, so pairs next to the limit are worked out
+    again with more digits: their cosine is the double nearest to the true one.
+    """
+    cosines = _unit(a) @ _unit(b).T
+    linked = cosines >= least + ROUNDING
+    rows, columns = np.nonzero(linked != (cosines >= least - ROUNDING))
+    for at in range(0, len(rows), 50_000):
+        near = rows[at:at + 50_000], columns[at:at + 50_000]
+        u, v = a[near[0]].astype(np.longdouble), b[near[1]].astype(np.longdouble)
+        exact = (u * v).sum(1) / np.sqrt((u * u).sum(1) * (v * v).sum(1))
+        linked[near] = exact.astype(np.float64) >= least
+    return linked
+
+
+def connected(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each row and column that links join, named by its first row; each needs a link."""
+    across = np.ascontiguousarray(linked.T)
+    of_row, of_column = np.full(len(linked), -1), np.full(len(across), -1)
+    for start in range(len(linked)):
+        reached = np.array([start] if of_row[start] < 0 else [], int)
+        while reached.size:
+            of_row[reached] = start
+            columns = np.flatnonzero(linked[reached].any(0) & (of_column < 0))
+            of_column[columns] = start
+            reached = np.flatnonzero(across[columns].any(0) & (of_row < 0))
+    return of_row, of_column
+
+
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                  least: float = LEAST_COSINE) -> DataFrame:
     """(id, n_links, component) of every vector with a link, for distinct non-null ids.
@@ -75,10 +106,11 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     for size, count in sizes.items():
         sample = rows.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
         cells = int(min(MOST_CELLS, max(1, min(FEW_CELLS, count ** 0.5), count / BLOCK), len(sample)))
-        own = centres[size] = spherical_means(_unit(np.stack(sample["vector"])), cells)
+        # equal centres would share their vectors by rounding errors
+        own = centres[size] = np.unique(spherical_means(_unit(np.stack(sample["vector"])), cells).round(9), axis=0)
         apart = np.sqrt(np.maximum(0, (own ** 2).sum(1)[:, None] + (own ** 2).sum(1) - 2 * own @ own.T) + ROUNDING ** 2)
         # earlier cells visit this one, not the other way round
-        margins[size] = np.where(np.tri(cells, k=-1, dtype=bool), -np.inf, (max(0, 2 - 2 * least)) ** 0.5 * apart + ROUNDING)
+        margins[size] = np.where(np.tri(len(own), k=-1, dtype=bool), -np.inf, (max(0, 2 - 2 * least)) ** 0.5 * apart + ROUNDING)
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         lengths = batch.column("size").to_numpy()
@@ -98,8 +130,8 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                      pa.array(np.bincount(home, minlength=len(cells))), pa.array(visits.sum(0))],
                     names=["size", "cell", "residents", "visitors"])
 
-    # one row per cell, so their number is bounded
-    blocks = {(r["size"], r["cell"]): (-(-r["residents"] // BLOCK), -(-r["visitors"] // BLOCK)) for r in rows.mapInArrow(
+    # one row per cell, so their number is bounded; a vector between two cells may move into an empty one
+    blocks = {(r["size"], r["cell"]): [max(1, -(-r[side] // BLOCK)) for side in ("residents", "visitors")] for r in rows.mapInArrow(
         count_cells, "size long, cell long, residents long, visitors long").groupBy("size", "cell").agg(
         F.sum("residents").alias("residents"), F.sum("visitors").alias("visitors")).collect()}
 
@@ -125,28 +157,26 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
                         names=["size", "cell", "part", "side", "resident", "home", "id", "vector"])
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        """Links of a block: how many each vector has, and an edge to the smallest linked id.
+        """Links of a block: how many each vector has, and an edge to the smallest id that they reach.
 
         A link across a border is seen from the visitor's side only, and counts for both.
         """
         here, there = block[~block["resident"]], block[block["resident"]]
         if here.empty or there.empty:
             return pd.DataFrame({"id": [], "links": [], "other": []})
-        a, b = (_unit(np.frombuffer(b"".join(x["vector"]), stored).reshape(len(x), -1).astype(np.float64))
-                for x in (here, there))
+        a, b = (np.frombuffer(b"".join(x["vector"]), stored).reshape(len(x), -1).astype(np.float64) for x in (here, there))
         ids, others = here["id"].to_numpy(), there["id"].to_numpy()
-        linked = (a @ b.T >= least) & (ids[:, None] != others[None])
+        linked = alike(a, b, least) & (ids[:, None] != others[None])
         rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
         linked = linked[np.ix_(rows, columns)]
         if not linked.size:
             return pd.DataFrame({"id": [], "links": [], "other": []})
         back = linked[here["home"].to_numpy()[rows] != block["cell"].iloc[0]].sum(0)
-        ids, others = ids[rows], others[columns]
-        order = np.argsort(others)
-        first = others[order][linked[:, order].argmax(1)]
-        low = np.array([ids[linked[:, c]].min() for c in range(len(others))])
-        return pd.DataFrame({"id": np.r_[ids, others], "links": np.r_[linked.sum(1), back],
-                             "other": np.r_[first, low]})
+        ids = np.r_[ids[rows], others[columns]]
+        group = np.concatenate(connected(linked))
+        smallest = np.full(len(rows), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, group, ids)
+        return pd.DataFrame({"id": ids, "links": np.r_[linked.sum(1), back], "other": smallest[group]})
 
     dealt = rows.mapInArrow(deal, "size long, cell long, part long, side long, resident boolean, home long, "
                                   "id long, vector binary")
