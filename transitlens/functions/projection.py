@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from transitlens.functions.nearest import parts_of
+
 # Executors run this module's functions; they travel with each task, so workers
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,8 +72,8 @@ def lengths_in_batch(batch: pa.RecordBatch, geometry: str, zone: str, south: str
     lines = batch.column(geometry)
     offsets = lines.offsets.to_numpy()
     points = lines.values
-    xs = points.field("x").to_numpy(zero_copy_only=False).astype(np.float64)
-    ys = points.field("y").to_numpy(zero_copy_only=False).astype(np.float64)
+    xs = points.field("x").to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    ys = points.field("y").to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     zones = batch.column(zone).to_numpy(zero_copy_only=False)
     souths = batch.column(south).to_numpy(zero_copy_only=False).astype(bool)
     n = batch.num_rows
@@ -99,7 +101,8 @@ def with_utm_length(df: DataFrame, geometry: str, zone: str, south: str, out: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield lengths_in_batch(batch, geometry, zone, south, out)
+            for part in parts_of(batch, geometry):
+                yield lengths_in_batch(part, geometry, zone, south, out)
 
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
     return df.mapInArrow(run, schema)
