@@ -44,6 +44,25 @@ def test_stop_times_are_read_once(spark, sf_dir):
     assert scans(quality.feed_validation(feed), "departure_time") == 1
 
 
+def above(df, column):
+    """Steps above the scan that reads a column, from the scan upwards."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    at = next(i for i, line in enumerate(lines) if column in line and ("Relation" in line or "LogicalRDD" in line))
+    depth = depths[at]
+    for i in reversed(range(at)):
+        if depths[i] < depth:
+            depth = depths[i]
+            yield lines[i]
+
+
+def test_visits_are_counted_before_they_meet_the_dates(spark, sf_dir):
+    feed, week = read_feed(spark, sf_dir), DateRange.of("2023-12-20", "2023-12-27")
+    for df in (frequency.stop_frequency(feed, week), frequency.line_stop_counts(feed, week)):
+        first = next(line for line in above(df, "departure_time") if "Aggregate" in line)
+        assert "count" in first and "service_date" not in first
+
+
 def test_a_stop_is_snapped_once_for_all_dates(feed):
     text = plan_text(segments.route_segments(feed, DateRange.of(DATE)))
     below = text[text.index("MapInArrow"):]
