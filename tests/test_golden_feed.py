@@ -1,5 +1,6 @@
 """Results on the hand-made feed, against values worked out by hand."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -92,3 +93,12 @@ def test_adjacent_segments_share_endpoints(feed, day):
     ordered = sorted(rows, key=lambda r: r.start_measure)
     for a, b in zip(ordered, ordered[1:]):
         assert a.geometry[-1] == b.geometry[0]
+
+
+def test_dates_with_the_same_patterns_share_their_segments(feed, day):
+    some = DateRange.of(day.first, day.first + dt.timedelta(days=2))
+    found = segments.dated_segments(feed, some).collect()
+    assert any(len(row["dates"]) > 1 for row in found)
+    got = sorted(map(str, segments.route_segments(feed, some).select(sorted(segments.route_segments(feed, day).columns)).collect()))
+    single = [segments.route_segments(feed, DateRange.of(d)) for d in some.dates]
+    assert got == sorted(str(row) for df in single for row in df.select(sorted(df.columns)).collect())
