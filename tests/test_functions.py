@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import numpy as np
+import pyarrow as pa
 
+from transitlens.functions import nearest
 from transitlens.functions.geometry import utm_epsg, utm_zone
 from transitlens.functions.projection import utm_xy, with_utm_length
 from transitlens.functions.times import to_hms, to_seconds, wrap_once
@@ -101,3 +103,15 @@ def test_line_lengths_in_metres(spark):
             e1, n1 = snyder_utm(x1, y1, z, s)
             want += math.hypot(e1 - e0, n1 - n0)
         assert abs(m - want) < 1e-3
+
+
+def test_long_lines_are_worked_on_in_parts(monkeypatch):
+    monkeypatch.setattr(nearest, "MOST_VERTICES", 10)
+    sizes = [4, 4, 4, 25, 0, 3, 7, 1]
+    batch = pa.RecordBatch.from_pydict({
+        **{c: [[float(i * (i + k)) for i in range(n)] for n in sizes] for k, c in enumerate(nearest.VERTEX_COLUMNS)},
+        "px": [3.0] * len(sizes), "py": [5.0] * len(sizes), "total": [9.0] * len(sizes)})
+    parts = list(nearest.parts_of(batch, "vx"))
+    assert [part.num_rows for part in parts] == [2, 1, 1, 3, 1]
+    whole = nearest.nearest_in_batch(batch).to_pylist()
+    assert [row for part in nearest.nearest_batches([batch]) for row in part.to_pylist()] == whole
