@@ -3,7 +3,7 @@
 import pytest
 
 from golden import DATE, golden_feed
-from transitlens.operators import frequency, quality, segments
+from transitlens.operators import frequency, quality, segments, visits
 from transitlens.operators.services import DateRange
 from transitlens.sources.tables import read_feed
 
@@ -63,6 +63,26 @@ def test_visits_are_counted_before_they_meet_the_dates(spark, sf_dir):
         assert "count" in first and "service_date" not in first
 
 
+def moves(df, column):
+    """Shuffles that rows of the scan which reads a column pass, before the run adapts the plan."""
+    lines = plan_text(df).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "ReadSchema" in line and column in line[line.index("ReadSchema"):])
+    depth, found = depths[at], []
+    for i in reversed(range(at)):
+        if depths[i] < depth:
+            depth = depths[i]
+            found.append(lines[i])
+    return [line for line in found if "Exchange" in line and "Broadcast" not in line]
+
+
+def test_parsed_visits_are_compared_within_their_trip(spark, sf_dir):
+    parsed = visits.stop_time_seconds(read_feed(spark, sf_dir).stop_times)
+    assert len(moves(parsed, "departure_time")) == 1
+    # no task keeps a table of all its rows, and tasks are not joined by their compressed size
+    assert "HashAggregate" not in plan_text(parsed) and "REPARTITION_BY_NUM" in plan_text(parsed)
+
+
 def test_a_stop_is_snapped_once_for_all_dates(feed):
     text = plan_text(segments.route_segments(feed, DateRange.of(DATE)))
     below = text[text.index("MapInArrow"):]
