@@ -76,6 +76,10 @@ def moves(df, column):
     return [line for line in found if "Exchange" in line and "Broadcast" not in line]
 
 
+def test_validated_rows_move_once(spark, sf_dir):
+    assert len(moves(quality.feed_validation(read_feed(spark, sf_dir)), "departure_time")) == 1
+
+
 def test_parsed_visits_are_compared_within_their_trip(spark, sf_dir):
     parsed = visits.stop_time_seconds(read_feed(spark, sf_dir).stop_times)
     assert len(moves(parsed, "departure_time")) == 1

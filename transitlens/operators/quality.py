@@ -11,6 +11,7 @@ from transitlens.functions.times import DAY_SECONDS, TIME_PATTERN, to_seconds
 from transitlens.operators.services import DateRange, active_services
 from transitlens.operators.trips import BUS_ROUTE_TYPES, trips_on_date
 from transitlens.operators.visits import STOP_TIME_COLUMNS, canonical_stops
+from transitlens.session import reusable, spread
 from transitlens.sources.tables import TABLE_COLUMNS, Feed
 
 SUMMARY_COLUMNS = ["agencies", "routes", "bus_routes", "stops", "stations", "trips", "stop_times",
@@ -62,27 +63,46 @@ def row_key(table: str) -> F.Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TABLE_KEYS[table]])
 
 
+# As many values without a match are sent to every task; more of them are joined as any table.
+FEW_VALUES = 100_000
+
+
+def unknown_values(rows: DataFrame, column: str, others: DataFrame, rule: str) -> DataFrame:
+    """(of_feed, value, ``rule``): the values of ``column`` in ``rows`` that ``others`` does not know.
+
+    Good feeds have few of them.  Rows then stay where they lie while they are marked.
+    """
+    keys = ["feed_id", column]
+    unknown = reusable(rows.select(*keys).distinct().join(others.select(*keys), keys, "left_anti").toDF("of_feed", "value")
+                       .withColumn(rule, F.lit(True)))
+    return F.broadcast(unknown) if unknown.limit(FEW_VALUES + 1).count() <= FEW_VALUES else unknown
+
+
 def _violations(rows: DataFrame, table: str, references: dict[str, tuple[str, DataFrame]],
                 faults: dict[str, F.Column]) -> DataFrame:
-    """All rules of one table in one pass over it.
+    """All rules of one table, whose rows are moved once.
 
-    Copies of a row are counted first.  Each distinct row is then marked by the rules it
-    breaks: ``references`` names a column and the table that must know its value, ``faults``
+    Rows that can share a row key are brought together, by the text before its first '|'.  Copies
+    of a row are counted first.  Each distinct row is then marked by the rules it breaks:
+    ``references`` names a column and the table that must know its value, ``faults``
     are conditions.  The marks are summed per row key.
     """
-    distinct = rows.groupBy(*[c for c, _ in TABLE_COLUMNS[table]]).agg(F.count(F.lit(1)).alias("copies"))
+    whose = ["feed_id", "whose"]
+    distinct = (spread(rows.withColumn("whose", F.substring_index(row_key(table), "|", 1)), *whose)
+                .groupBy("whose", *[c for c, _ in TABLE_COLUMNS[table]]).agg(F.count(F.lit(1)).alias("copies")))
     for rule, (column, others) in references.items():
-        known = others.select("feed_id", column).distinct().withColumn(rule, F.lit(True))
-        distinct = distinct.join(known, ["feed_id", column], "left")
+        unknown = unknown_values(rows, column, others, rule)
+        same = (F.col("feed_id") == F.col("of_feed")) & F.col(column).eqNullSafe(F.col("value"))
+        distinct = distinct.join(unknown, same, "left").drop("of_feed", "value")
     same_key = F.count(F.lit(1))
     counts = {"repeated_row": F.sum(F.col("copies") - 1), "conflicting_key": F.when(same_key > 1, same_key)}
     # trips without a shape are in order
-    counts |= {rule: F.count_if(F.col(rule).isNull() & (F.lit(rule != "unknown_shape") | F.col(column).isNotNull()))
+    counts |= {rule: F.count_if(F.col(rule).isNotNull() & (F.lit(rule != "unknown_shape") | F.col(column).isNotNull()))
                for rule, (column, _) in references.items()}
     counts |= {rule: F.count_if(broken) for rule, broken in faults.items()}
     found = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"n_{rule}").cast("bigint").alias("occurrences"))
                       for rule in counts])
-    return (distinct.withColumn("row_key", row_key(table)).groupBy("feed_id", "row_key")
+    return (distinct.withColumn("row_key", row_key(table)).groupBy(*whose, "row_key")
             .agg(*[count.alias(f"n_{rule}") for rule, count in counts.items()])
             .select("feed_id", F.lit(table).alias("table_name"), "row_key", F.inline(found))
             .filter(F.col("occurrences") > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.operators import quality
 from transitlens.operators.services import DEFAULT_DATE, DateRange
@@ -23,7 +24,7 @@ def feed_validation(spark: SparkSession, folder: str, report_dir: str | None = N
     """
     report = quality.feed_validation(read_feed(spark, folder))
     target = report_dir or run_folder(spark, "feed_validation")
-    report.write.mode("overwrite").partitionBy("feed_id").parquet(target)
+    report.hint("rebalance", F.col("feed_id")).write.mode("overwrite").partitionBy("feed_id").parquet(target)
     return spark.read.schema(report.schema).parquet(target).select(*quality.VALIDATION_COLUMNS)
 
 
