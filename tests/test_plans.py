@@ -87,6 +87,13 @@ def test_parsed_visits_are_compared_within_their_trip(spark, sf_dir):
     assert "HashAggregate" not in plan_text(parsed) and "REPARTITION_BY_NUM" in plan_text(parsed)
 
 
+def test_tasks_that_count_visits_stay_small(spark, sf_dir):
+    feed, day = read_feed(spark, sf_dir), DateRange.of(DATE)
+    for df in (frequency.stop_frequency(feed, day), frequency.line_stop_counts(feed, day)):
+        # tasks are not joined by their compressed size
+        assert any("REPARTITION_BY_NUM" in line for line in moves(df, "departure_time"))
+
+
 def test_departures_are_gathered_for_places_and_for_mixed_trips_only(spark, sf_dir):
     feed = read_feed(spark, sf_dir)
     found = interchanges.interchange_points(feed, read_station_stops(spark, sf_dir), DateRange.of(DATE))
