@@ -94,6 +94,11 @@ def test_tasks_that_count_visits_stay_small(spark, sf_dir):
         assert any("REPARTITION_BY_NUM" in line for line in moves(df, "departure_time"))
 
 
+def test_modes_of_stops_are_counted_in_tasks_that_stay_small(spark, sf_dir):
+    found = frequency.stop_mode_mix(read_feed(spark, sf_dir), DateRange.of(DATE))
+    assert any("REPARTITION_BY_NUM" in line for line in moves(found, "departure_time"))
+
+
 def test_departures_are_gathered_for_places_and_for_mixed_trips_only(spark, sf_dir):
     feed = read_feed(spark, sf_dir)
     found = interchanges.interchange_points(feed, read_station_stops(spark, sf_dir), DateRange.of(DATE))
