@@ -5,7 +5,7 @@ import pytest
 from golden import DATE, golden_feed
 from transitlens.operators import frequency, interchanges, quality, segments, visits
 from transitlens.operators.services import DateRange
-from transitlens.sources.tables import read_feed, read_station_stops
+from transitlens.sources.tables import Feed, read_feed, read_station_stops
 
 
 def plan_text(df):
@@ -136,3 +136,10 @@ def test_top_k_is_limited_before_the_shuffle(feed):
     final = text.index("row_number(), 10, Final")
     # the plan prints top-down, so the partial limit sits below (after) the final one
     assert partial > final
+
+
+def test_segment_frequency_goes_through_the_visits_once(spark, small_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(Feed, "stop_times", property(lambda feed: reads.append(1) or feed.table("stop_times")))
+    segments.line_frequency(read_feed(spark, small_dir), DateRange.of(DATE))
+    assert len(reads) == 1
