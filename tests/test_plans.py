@@ -5,6 +5,7 @@ import pytest
 from golden import DATE, golden_feed
 from transitlens.operators import frequency, interchanges, quality, segments, visits
 from transitlens.operators.services import DateRange
+from transitlens.plans import export
 from transitlens.sources.tables import Feed, read_feed, read_station_stops
 
 
@@ -143,3 +144,10 @@ def test_segment_frequency_goes_through_the_visits_once(spark, small_dir, monkey
     monkeypatch.setattr(Feed, "stop_times", property(lambda feed: reads.append(1) or feed.table("stop_times")))
     segments.line_frequency(read_feed(spark, small_dir), DateRange.of(DATE))
     assert len(reads) == 1
+
+
+def test_shapefiles_of_stops_and_segments_go_through_the_visits_once(spark, small_dir, tmp_path, monkeypatch):
+    reads = []
+    monkeypatch.setattr(Feed, "stop_times", property(lambda feed: reads.append(1) or feed.table("stop_times")))
+    export.shapefile_sets(spark, small_dir, target=str(tmp_path / "sets"))
+    assert len(reads) == 1

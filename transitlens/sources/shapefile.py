@@ -8,7 +8,7 @@ can hold goes on in further attributes (``BusNum``, ``BusNum_2``, ...).
 
 The sets are written by a data source of Spark's own: ``df.write.format("shapefile")``.  What a
 file's header has to say, such as its length and extent, comes along with the rows, so tasks
-send each record to its file at once and hold none.  Tasks write into a folder of the run;
+send each batch of records to its file at once and hold no more.  Tasks write into a folder of the run;
 only when all have ended are the files moved to their places, so a failed task or job leaves
 nothing.  Files are opened through ``pyarrow.fs``, which knows the store from the path.
 """
@@ -21,17 +21,19 @@ import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import quote
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from transitlens.session import reusable
 
@@ -56,15 +58,45 @@ def _header(shape_type: int, length_words: int, bbox: Sequence[float]) -> bytes:
             + struct.pack("<8d", *bbox, 0.0, 0.0, 0.0, 0.0))
 
 
-def _content(shape_type: int, points: Sequence[tuple[float, float]]) -> bytes:
-    if not points:
-        return struct.pack("<i", 0)
-    if shape_type == POINT:
-        return struct.pack("<i2d", POINT, *points[0])
-    flat = [c for p in points for c in p]
-    xs, ys = flat[0::2], flat[1::2]
-    return (struct.pack("<i4d2i", POLYLINE, min(xs), min(ys), max(xs), max(ys), 1, len(points)) + struct.pack("<i", 0)
-            + struct.pack(f"<{len(flat)}d", *flat))
+def vertices(geometry: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vertices per point or line, and the x and y of them all; a shape that is null or has a null coordinate has none."""
+    if pa.types.is_struct(geometry.type):
+        counts, points = np.ones(len(geometry), np.int64), geometry
+    else:
+        counts, points = geometry.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), geometry.flatten()
+    x, y = points.flatten()
+    owner = np.repeat(np.arange(len(counts)), counts)
+    missing = np.asarray(x.is_null()) | np.asarray(y.is_null())
+    broken = np.isin(np.arange(len(counts)), owner[missing])
+    whole = ~broken[owner]
+    return np.where(broken, 0, counts), *(c.to_numpy(zero_copy_only=False).astype("<f8")[whole] for c in (x, y))
+
+
+def records(shape_type: int, geometry: pa.Array, first: int) -> tuple[bytes, np.ndarray]:
+    """Records of a ``.shp`` file, numbered from ``first``, and the 16-bit words of each without its head."""
+    counts, xs, ys = vertices(geometry)
+    some = counts > 0
+    # places and sizes in 32-bit words, of which a coordinate takes two
+    sizes = np.where(some, 7 if shape_type == POINT else 14 + 4 * counts, 3)
+    at = np.cumsum(sizes) - sizes
+    out = np.zeros(int(sizes.sum()), "<i4")
+
+    def put(places: np.ndarray, values: np.ndarray) -> None:
+        out[places], out[places + 1] = np.ascontiguousarray(values, "<f8").view("<i4").reshape(-1, 2).T
+
+    heads = out.view(">i4")
+    heads[at], heads[at + 1] = first + np.arange(len(counts)), 2 * (sizes - 2)
+    out[at + 2] = np.where(some, shape_type, 0)
+    at, counts = at[some], counts[some]
+    starts = np.cumsum(counts) - counts
+    points = np.repeat(at + (3 if shape_type == POINT else 14), counts) + 4 * (np.arange(len(xs)) - np.repeat(starts, counts))
+    put(points, xs)
+    put(points + 2, ys)
+    if shape_type == POLYLINE and len(at):
+        for place, least_or_most, values in ((3, np.minimum, xs), (5, np.minimum, ys), (7, np.maximum, xs), (9, np.maximum, ys)):
+            put(at + place, least_or_most.reduceat(values, starts))
+        out[at + 11], out[at + 12] = 1, counts
+    return out.tobytes(), 2 * (sizes - 2)
 
 
 def _dbf_field(name: str, kind: str, width: int, decimals: int) -> bytes:
@@ -74,8 +106,6 @@ def _dbf_field(name: str, kind: str, width: int, decimals: int) -> bytes:
 def _dbf_value(value, kind: str, width: int, decimals: int) -> bytes:
     if value is None or (isinstance(value, float) and value != value):
         return b" " * width
-    if kind == "C":
-        return value.ljust(width, b" ")
     if kind == "D":
         return value.strftime("%Y%m%d").encode("ascii")
     text = f"{value:.{decimals}f}" if decimals else str(int(value))
@@ -122,49 +152,53 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class SetFiles:
-    """The five files of one set, written record by record.
+    """The five files of one set, written batch by batch.
 
     ``header`` has the set's number of records, the 16-bit words of its geometries with their
     record heads, its extent, and for each field how many attributes it needs.
     """
 
-    def __init__(self, store: fs.FileSystem, stem: str, shape_type: int, fields: Sequence[tuple[str, str]], header: Row):
+    def __init__(self, store: fs.FileSystem, stem: str, shape_type: int, fields: Sequence[tuple[str, str]], header: dict):
         self.shape_type, self.written, self.offset = shape_type, 0, 50
         names = [n for (name, _), parts in zip(fields, header["parts"], strict=True) for n in attribute_names(name, parts)]
         if any(len(n) > 10 for n in names) or len(set(names)) != len(names):
             raise ValueError(f"attribute names must be unique and at most 10 characters: {names}")
         self.specs = [(field_spec(dtype), parts) for (_, dtype), parts in zip(fields, header["parts"], strict=True)]
         every = [spec for spec, parts in self.specs for _ in range(parts)]
-        record = 1 + sum(width for _, width, _ in every)
-        if record > 65535 or len(every) > 255:
-            raise ValueError(f"texts too long for an attribute table: {len(every)} attributes, {record} bytes a row")
+        self.record = 1 + sum(width for _, width, _ in every)
+        if self.record > 65535 or len(every) > 255:
+            raise ValueError(f"texts too long for an attribute table: {len(every)} attributes, {self.record} bytes a row")
         self.shp, self.shx, self.dbf = (store.open_output_stream(f"{stem}.{end}") for end in ("shp", "shx", "dbf"))
         extent = [header[c] or 0.0 for c in ("min_x", "min_y", "max_x", "max_y")]
         self.shp.write(_header(shape_type, 50 + header["words"], extent))
         self.shx.write(_header(shape_type, 50 + 4 * header["records"], extent))
         today = dt.date.today()
         self.dbf.write(struct.pack("<B3BIHH20x", 3, today.year - 1900, today.month, today.day, header["records"],
-                                   32 + 32 * len(every) + 1, record)
+                                   32 + 32 * len(every) + 1, self.record)
                        + b"".join(_dbf_field(n, *spec) for n, spec in zip(names, every, strict=True)) + b"\r")
         for end, text in (("prj", WGS84_PRJ), ("cpg", "UTF-8")):
             with store.open_output_stream(f"{stem}.{end}") as file:
                 file.write(text.encode("ascii"))
 
-    def add(self, points: Sequence[tuple[float, float]], values: Sequence) -> None:
-        content = _content(self.shape_type, points)
-        self.written += 1
-        words = len(content) // 2
-        self.shp.write(struct.pack(">2i", self.written, words) + content)
-        self.shx.write(struct.pack(">2i", self.offset, words))
-        self.offset += 4 + words
-        cells = [b" "]
-        for value, (spec, parts) in zip(values, self.specs, strict=True):
+    def add(self, geometry: pa.Array, columns: Sequence[pa.Array]) -> None:
+        shapes, words = records(self.shape_type, geometry, self.written + 1)
+        self.shp.write(shapes)
+        offsets = self.offset + np.cumsum(words + 4) - (words + 4)
+        self.shx.write(np.column_stack([offsets, words]).astype(">i4").tobytes())
+        self.written, self.offset = self.written + len(words), self.offset + int((words + 4).sum())
+        table, at = np.full((len(words), self.record), 0x20, np.uint8), 1
+        for column, (spec, parts) in zip(columns, self.specs, strict=True):
+            width, values = spec[1], column.to_pylist()
             if spec[0] == "C":
-                pieces = text_pieces(value)
-                cells += [_dbf_value(pieces[i] if i < len(pieces) else None, *spec) for i in range(parts)]
+                pieces = [text_pieces(value) for value in values]
+                cells = [[p[i] if i < len(p) else b"" for p in pieces] for i in range(parts)]
             else:
-                cells.append(_dbf_value(value, *spec))
-        self.dbf.write(b"".join(cells))
+                cells = [[_dbf_value(value, *spec) for value in values]]
+            for texts in cells:
+                filled = np.arange(width) < np.fromiter(map(len, texts), np.int64, len(texts))[:, None]
+                table[:, at:at + width][filled] = np.frombuffer(b"".join(texts), np.uint8)
+                at += width
+        self.dbf.write(table.tobytes())
 
     def close(self) -> None:
         self.dbf.write(b"\x1a")
@@ -172,14 +206,6 @@ class SetFiles:
             file.close()
 
 
-def _points(geometry) -> list[tuple[float, float]]:
-    """Vertices of a point or line; none if it is null or any coordinate is."""
-    if geometry is None:
-        return []
-    points = [(p["x"], p["y"]) for p in ([geometry] if isinstance(geometry, Row) else geometry)]
-    return [] if any(c is None for p in points for c in p) else points
-
-
 @dataclass
 class WrittenSets(WriterCommitMessage):
     """(feed, date, set number, stem in the run's folder, records) of what a task wrote."""
@@ -187,27 +213,31 @@ class WrittenSets(WriterCommitMessage):
     sets: list[tuple[str, dt.date, int, str, int]]
 
 
-class ShapefileWriter(DataSourceWriter):
+class ShapefileWriter(DataSourceArrowWriter):
     def __init__(self, schema: T.StructType, target: str, shape_type: int):
         self.target, self.shape_type = target, shape_type
         own = {"feed_id", "service_date", "set_no", "header", "geometry"}
         self.fields = [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in own]
         self.run = f"_unfinished-{uuid.uuid4().hex}"
 
-    def write(self, iterator: Iterator[Row]) -> WrittenSets:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenSets:
         store, base = open_store(self.target)
         folder = f"{base}/{self.run}/{TaskContext.get().taskAttemptId()}"
         store.create_dir(folder)
         sets, files, current = [], None, None
-        for row in iterator:
-            key = (row["feed_id"], row["service_date"], row["set_no"])
-            if key != current:
-                if files:
-                    files.close()
-                current, stem = key, f"{folder}/{len(sets)}"
-                files = SetFiles(store, stem, self.shape_type, self.fields, row["header"])
-                sets.append((*key, stem, row["header"]["records"]))
-            files.add(_points(row["geometry"]), [row[name] for name, _ in self.fields])
+        for batch in iterator:
+            start = 0
+            for key, rows in groupby(zip(*(batch.column(c).to_pylist() for c in ("feed_id", "service_date", "set_no")))):
+                part = batch.slice(start, sum(1 for _ in rows))
+                start += part.num_rows
+                if key != current:
+                    if files:
+                        files.close()
+                    header = part.column("header")[0].as_py()
+                    current, stem = key, f"{folder}/{len(sets)}"
+                    files = SetFiles(store, stem, self.shape_type, self.fields, header)
+                    sets.append((*key, stem, header["records"]))
+                files.add(part.column("geometry"), [part.column(name) for name, _ in self.fields])
         if files:
             files.close()
         return WrittenSets(sets)
@@ -269,14 +299,15 @@ def write_sets(layer: DataFrame, target: str, shape_type: int) -> DataFrame:
                               "ys": F.when(whole, F.transform(points, lambda p: p["y"]))})
     bytes_held = F.sum(2 * F.col("words") + TEXT_WIDTH * len(fields))
     sets = rows.groupBy(*keys).agg(F.ceil(bytes_held / SET_BYTES).alias("sets"))
-    rows = rows.join(sets, keys).withColumn("set_no", F.pmod(F.xxhash64(*[f.name for f in fields]), "sets").cast("int"))
+    # there is a row per set, and their list goes through Spark's driver in any case, so records need not move to meet them
+    rows = rows.join(F.broadcast(sets), keys).withColumn("set_no", F.pmod(F.xxhash64(*[f.name for f in fields]), "sets").cast("int"))
     parts = [F.max(_parts(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(1) for f in fields]
     header = F.struct(F.count("*").alias("records"), F.sum("words").alias("words"), F.array(*parts).alias("parts"),
                       *[each(of(axis)).alias(name) for name, each, of, axis in (
                           ("min_x", F.min, F.array_min, "xs"), ("min_y", F.min, F.array_min, "ys"),
                           ("max_x", F.max, F.array_max, "xs"), ("max_y", F.max, F.array_max, "ys"))])
     headers = rows.groupBy(*keys, "set_no").agg(header.alias("header"))
-    (rows.join(headers, [*keys, "set_no"]).select(*keys, "set_no", "header", "geometry", *[f.name for f in fields])
+    (rows.join(F.broadcast(headers), [*keys, "set_no"]).select(*keys, "set_no", "header", "geometry", *[f.name for f in fields])
      .repartition(*keys, "set_no").sortWithinPartitions(*keys, "set_no")
      .write.format("shapefile").mode("append").option("shape_type", str(shape_type)).save(target))
     return spark.read.parquet(f"{target}/_sets")
