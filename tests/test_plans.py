@@ -3,7 +3,7 @@
 import pytest
 
 from golden import DATE, golden_feed
-from transitlens.operators import frequency, interchanges, quality, segments, visits
+from transitlens.operators import frequency, interchanges, quality, reach, segments, visits
 from transitlens.operators.services import DateRange
 from transitlens.plans import export
 from transitlens.sources.tables import Feed, read_feed, read_station_stops
@@ -151,3 +151,8 @@ def test_shapefiles_of_stops_and_segments_go_through_the_visits_once(spark, smal
     monkeypatch.setattr(Feed, "stop_times", property(lambda feed: reads.append(1) or feed.table("stop_times")))
     export.shapefile_sets(spark, small_dir, target=str(tmp_path / "sets"))
     assert len(reads) == 1
+
+
+def test_tasks_that_find_visits_within_reach_stay_small(spark, sf_dir):
+    found = reach.visits_between(read_feed(spark, sf_dir), DateRange.of(DATE), 8 * 3600, 9 * 3600)
+    assert any("REPARTITION_BY_NUM" in line for line in moves(found, "departure_time"))

@@ -12,9 +12,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from transitlens.functions.times import to_seconds
-from transitlens.operators.services import DateRange
-from transitlens.operators.trips import trips_on_date
-from transitlens.session import reusable
+from transitlens.operators.services import DateRange, active_services
+from transitlens.operators.visits import distinct_visits
+from transitlens.session import reusable, spread
 from transitlens.sources.tables import Feed
 
 TRIP_KEYS = ["feed_id", "service_date", "trip_id"]
@@ -24,16 +24,19 @@ STOP_KEYS = ["feed_id", "service_date", "stop_id"]
 def visits_between(feed: Feed, days: DateRange, first_s: int, last_s: int) -> DataFrame:
     """Visits of running trips of every mode with a departure or an arrival in the given seconds.
 
-    A time outside them is null, as nobody can use it.
+    A time outside them is null, as nobody can use it.  Visits meet their trips and lose their copies in
+    tasks that stay small.
     """
     def within(time: str):
         return F.transform(F.array(to_seconds(F.col(time))), lambda s: F.when(s.between(first_s, last_s), s))[0]
 
-    running = trips_on_date(feed, days).select(*TRIP_KEYS).distinct()
+    running = (spread(feed.trips.join(active_services(feed, days), ["feed_id", "service_id"]).select(*TRIP_KEYS), "feed_id", "trip_id")
+               .groupBy("feed_id", "trip_id").agg(F.collect_set("service_date").alias("dates")))
     times = feed.stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence", within("arrival_time").alias("arrival_s"),
                                    within("departure_time").alias("departure_s")) \
         .filter(F.col("arrival_s").isNotNull() | F.col("departure_s").isNotNull())
-    return times.join(running, ["feed_id", "trip_id"]).distinct()
+    return (distinct_visits(spread(times, "feed_id", "trip_id").join(running, ["feed_id", "trip_id"]), ["dates"])
+            .withColumn("service_date", F.explode("dates")).drop("dates"))
 
 
 def ride(visits: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def ride(visits: DataFrame, waiting: DataFrame) -> DataFrame:
     leaving = (visits.filter(F.col("arrival_s").isNotNull()).join(trips, TRIP_KEYS, "left_semi")
                .select(*TRIP_KEYS, "stop_sequence", "stop_id", "arrival_s", F.lit(None).cast("bigint").alias("boarded_s")))
     before = W.partitionBy(*TRIP_KEYS).orderBy("stop_sequence").rangeBetween(W.unboundedPreceding, -1)
-    both = leaving.unionByName(boarded, allowMissingColumns=True).withColumn("first_s", F.min("boarded_s").over(before))
+    both = spread(leaving.unionByName(boarded, allowMissingColumns=True), *TRIP_KEYS).withColumn("first_s", F.min("boarded_s").over(before))
     return (both.filter(F.col("arrival_s") >= F.col("first_s"))
             .groupBy(*STOP_KEYS).agg(F.min("arrival_s").alias("arrival_s")))
 
